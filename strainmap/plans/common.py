@@ -33,3 +33,53 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 def run_clock() -> int:
     """The run's as-of time in epoch seconds, fixed once per job."""
     return int(time.time())
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _filesystem(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions stored under ``path`` as ``version=<n>`` folders, ascending."""
+    if not path_exists(spark, path):
+        return []
+    fs, jpath = _filesystem(spark, path)
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if path_exists(spark, join_path(path, name, "_SUCCESS")):
+                out.append(int(name[len("version="):]))
+    return sorted(out)
+
+
+def version_path(path: str, version: int) -> str:
+    return join_path(path, f"version={version}")
+
+
+def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
+    """Write a new version folder; earlier versions are left as they are."""
+    target = version_path(path, version)
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def read_latest(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    """The newest complete version under ``path`` and its rows, or None."""
+    found = versions(spark, path)
+    if not found:
+        return None
+    return found[-1], spark.read.parquet(version_path(path, found[-1]))
+
+
+def next_version(spark: SparkSession, path: str, proposed: int) -> int:
+    """A version number above every stored one, ``proposed`` when that is already so."""
+    found = versions(spark, path)
+    return max([proposed] + [v + 1 for v in found])
