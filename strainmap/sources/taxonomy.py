@@ -94,7 +94,7 @@ def encode_labels(labels: Column, taxonomy: Taxonomy, sentinel: int | None = NO_
     fam = taxonomy.family_id_map()
     cats = taxonomy.category_map()
     ids = F.transform(labels, lambda l: F.try_element_at(fam, l))
-    first = F.try_element_at(ids, 1)
+    first = F.try_element_at(ids, F.lit(1))
     cat = F.try_element_at(cats, first) if taxonomy.category_of else F.lit(None).cast("int")
     if sentinel is None:
         single = F.when(cat.isNotNull(), F.concat(ids, F.array(cat))).otherwise(ids)

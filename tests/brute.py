@@ -208,3 +208,40 @@ def merged_wide(table_dir: str) -> dict[str, tuple]:
         lat = overall[sha][1]
         out[sha] = tuple(feats) + (None if lat["labels"] is None else tuple(lat["labels"]), lat["timestamp"])
     return out
+
+
+def taxonomy(table_dir: str):
+    t = rows(table_dir, "label_taxonomy")
+    fam = {r["label_name"]: r["label_id"] for r in t if r["kind"] == "family"}
+    cat = {r["label_id"]: r["category_id"] for r in t if r["kind"] == "family"}
+    names = {r["label_id"]: r["label_name"] for r in t}
+    return fam, cat, names
+
+
+def _fit(block, width):
+    if not block:
+        return [0.0] * width
+    vals = [float(x) for x in block][:width]
+    return vals + [0.0] * (width - len(vals))
+
+
+def training_set(table_dir: str) -> dict[str, dict]:
+    fam, cat, _ = taxonomy(table_dir)
+    wide = merged_wide(table_dir)
+    kept = {}
+    for sha, (c, o, p, r, labels, ts) in wide.items():
+        if not labels or not all(l in fam for l in labels):
+            continue
+        ids = [fam[l] for l in labels]
+        if len(ids) == 1:
+            ids.append(cat[ids[0]] if cat[ids[0]] is not None else 29)
+        kept[sha] = {"cnn": [int(x) for x in _fit(c, 150)], "dense": _fit(o, 100) + _fit(p, 17) + _fit(r, 80),
+                     "ids": ids, "labels": labels, "key": 100 * ids[0] + ids[1]}
+    if kept:
+        cols = list(zip(*[v["dense"] for v in kept.values()]))
+        mins = [min(c) for c in cols]
+        maxs = [max(c) for c in cols]
+        for v in kept.values():
+            v["mlp"] = [(x - a) / (b - a) if b > a else 0.0 for x, a, b in zip(v["dense"], mins, maxs)]
+            v["target"] = [1 if i in v["ids"] else 0 for i in range(29)]
+    return kept
