@@ -79,14 +79,17 @@ def scoring_rows(wide: DataFrame) -> DataFrame:
 
 
 def fit_scaler(rows: DataFrame) -> Scaler:
-    """Per-position min and max over all rows, in one aggregation (imputed zeros included)."""
-    aggs = ([F.min(F.col("dense")[i]).alias(f"lo{i}") for i in range(DENSE_WIDTH)]
-            + [F.max(F.col("dense")[i]).alias(f"hi{i}") for i in range(DENSE_WIDTH)])
-    r = rows.agg(*aggs).first()
-    if r is None or r[0] is None:
+    """Per-position min and max over all rows (imputed zeros included).
+
+    Positions are exploded and aggregated by position; partial aggregation
+    leaves at most 197 rows per task before the shuffle.
+    """
+    stats = (rows.select(F.posexplode("dense").alias("pos", "x"))
+             .groupBy("pos").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect())
+    if not stats:
         return Scaler(tuple([0.0] * DENSE_WIDTH), tuple([0.0] * DENSE_WIDTH))
-    return Scaler(tuple(float(r[f"lo{i}"]) for i in range(DENSE_WIDTH)),
-                  tuple(float(r[f"hi{i}"]) for i in range(DENSE_WIDTH)))
+    by_pos = {int(r.pos): (float(r.lo), float(r.hi)) for r in stats}
+    return Scaler(tuple(by_pos[i][0] for i in range(DENSE_WIDTH)), tuple(by_pos[i][1] for i in range(DENSE_WIDTH)))
 
 
 def class_key(label_ids: Column) -> Column:
@@ -119,10 +122,8 @@ def stratified_folds(inputs: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
                          fold_of_rank(F.col("_rank"), F.col("_group_size"), n_folds).alias("fold"))
 
 
-def oversample(folds: DataFrame, test_fold: int = 0, seed: int = OVERSAMPLE_SEED) -> DataFrame:
-    """Copies per training sample after drawing each smaller class up to the largest class."""
-    train = folds.where(F.col("fold") != test_fold).select("sha256", "class_key")
-    ranked = ranks_within(train, ["class_key"], ["sha256"], prefix_bucket("sha256"))
+def _draws(train: DataFrame, seed: int) -> DataFrame:
+    """Extra draws bringing every class up to the largest: (class_key, _rank, draw)."""
     sizes = train.groupBy("class_key").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.agg(F.max("n")).first()[0] or 0
     need = sizes.where(F.col("n") < largest).withColumn("draws", F.lit(largest) - F.col("n"))
@@ -132,13 +133,28 @@ def oversample(folds: DataFrame, test_fold: int = 0, seed: int = OVERSAMPLE_SEED
              .select("class_key", "n", F.explode(F.sequence(
                  F.col("chunk") * DRAWS_PER_CHUNK,
                  F.least((F.col("chunk") + 1) * DRAWS_PER_CHUNK, F.col("draws")) - 1)).alias("draw")))
-    picks = draws.select("class_key", F.pmod(F.xxhash64(F.lit(seed), "class_key", "draw"),
-                                             F.col("n")).alias("_rank"))
-    extra = picks.groupBy("class_key", "_rank").agg(F.count(F.lit(1)).alias("extra"))
+    return draws.select("class_key", F.pmod(F.xxhash64(F.lit(seed), "class_key", "draw"), F.col("n"))
+                        .alias("_rank"), F.col("draw").cast("long"))
+
+
+def oversample(folds: DataFrame, test_fold: int = 0, seed: int = OVERSAMPLE_SEED) -> DataFrame:
+    """Copies per training sample after drawing each smaller class up to the largest class."""
+    train = folds.where(F.col("fold") != test_fold).select("sha256", "class_key")
+    ranked = ranks_within(train, ["class_key"], ["sha256"], prefix_bucket("sha256"))
+    extra = _draws(train, seed).groupBy("class_key", "_rank").agg(F.count(F.lit(1)).alias("extra"))
     return (ranked.join(extra, ["class_key", "_rank"], "left")
             .select("sha256", "class_key", (F.coalesce("extra", F.lit(0)) + 1).cast("int").alias("copies")))
 
 
+def balanced_rows(train: DataFrame, seed: int = OVERSAMPLE_SEED) -> DataFrame:
+    """The balanced training set as rows: every original once (draw -1) plus one row per draw."""
+    ranked = ranks_within(train, ["class_key"], ["sha256"], prefix_bucket("sha256"))
+    copies = _draws(train.select("sha256", "class_key"), seed).join(ranked, ["class_key", "_rank"])
+    cols = [c for c in train.columns]
+    return (ranked.select(*cols, F.lit(-1).cast("long").alias("draw"))
+            .unionByName(copies.select(*cols, "draw")))
+
+
 def minibatches(inputs: DataFrame, batch_size: int = BATCH_SIZE, seed: int = SHUFFLE_SEED) -> DataFrame:
     """Seeded shuffle cut into consecutive batches; the short last batch is dropped."""
     keyed = inputs.select("sha256", F.xxhash64(F.lit(seed), "sha256").alias("_h"))
