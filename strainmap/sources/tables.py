@@ -29,10 +29,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read an input table as a stream of appended files, with its batch schema."""
+    """Read an input table as a stream of appended files, with its batch schema.
+
+    A table stored as a folder streams its files; a table stored as one file
+    streams the files of its folder that carry the table's name.
+    """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
