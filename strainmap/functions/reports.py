@@ -13,6 +13,7 @@ from __future__ import annotations
 import ast
 import gzip
 import json
+import re
 import zlib
 
 import pandas as pd
@@ -89,6 +90,61 @@ def _load_literal_or_json(text):
         return False, None
 
 
+# A fast, exact path for the common shape of sandbox reports in Python-literal
+# syntax: a list of flat dicts whose values are strings, integers, None, True
+# or False.  Escapes are checked structurally and a string is decoded by the
+# literal parser only when its value is needed and holds a backslash.  Texts
+# outside this subset go to the full literal parser, so results do not change.
+_WS = r"[ \t\n\r]*"
+_ESC = r"""\\(?:[^xuUN\n\r]|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4})"""
+_STR = rf"""(?:[uU]?'[^'\\\n\r]*(?:{_ESC}[^'\\\n\r]*)*'|[uU]?"[^"\\\n\r]*(?:{_ESC}[^"\\\n\r]*)*")"""
+_VAL = rf"(?:{_STR}|None|True|False|-?(?:0|[1-9][0-9]*))"
+_PAIR = rf"{_WS}({_STR}){_WS}:{_WS}({_VAL}){_WS}"
+_PAIR_NC = rf"{_WS}{_STR}{_WS}:{_WS}{_VAL}{_WS}"
+_DICT = rf"\{{(?:{_PAIR_NC}(?:,{_PAIR_NC})*,?)?{_WS}\}}"
+_LITERAL_LIST = re.compile(rf"[ \t]*\[{_WS}(?:{_DICT}{_WS}(?:,{_WS}{_DICT}{_WS})*,?)?{_WS}\]{_WS}")
+_DICT_ITEM = re.compile(_DICT)
+_PAIR_ITEM = re.compile(_PAIR)
+
+
+def _literal_token(token: str):
+    if token[0] in "uU'\"":
+        if "\\" in token:
+            return ast.literal_eval(token)
+        return token[token.index(token[-1]) + 1:-1]
+    if token in ("None", "True", "False"):
+        return {"None": None, "True": True, "False": False}[token]
+    return int(token)
+
+
+def _literal_events(text: str):
+    """Events of a Python-literal report in the simple subset, or None when outside it."""
+    if not _LITERAL_LIST.fullmatch(text):
+        return None
+    events = []
+    for d in _DICT_ITEM.finditer(text):
+        events.append({_literal_token(m.group(1)): _literal_token(m.group(2))
+                       for m in _PAIR_ITEM.finditer(d.group(0)[1:-1])})
+    return events
+
+
+def cuckoo_events(text):
+    """(readable, events) of a sandbox report in JSON or Python-literal syntax."""
+    ok, doc = _load_json(text)
+    if ok or text is None:
+        return ok, doc
+    try:
+        events = _literal_events(text)
+    except (ValueError, SyntaxError):
+        events = None
+    if events is not None:
+        return True, events
+    try:
+        return True, ast.literal_eval(text)
+    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+        return False, None
+
+
 _CUCKOO_TYPE = T.StructType([T.StructField("ok", T.BooleanType()),
                              T.StructField("calls", T.ArrayType(T.StringType()))])
 
@@ -97,7 +153,7 @@ _CUCKOO_TYPE = T.StructType([T.StructField("ok", T.BooleanType()),
 def _parse_cuckoo(texts: pd.Series) -> pd.DataFrame:
     oks, calls = [], []
     for t in texts:
-        ok, doc = _load_literal_or_json(t)
+        ok, doc = cuckoo_events(t)
         ok = ok and isinstance(doc, list)
         oks.append(ok)
         if not ok:

@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from strainmap.functions.reports import EMPTY_YARA_REPORT, gunzip_text
 
 
+def _spread(text: DataFrame) -> DataFrame:
+    """Hash-partition report texts by sample over the configured shuffle partitions.
+
+    The distinct that follows reuses this partitioning, and the parsing that
+    comes after it gets one task per partition instead of a few coalesced ones.
+    """
+    n = int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return text.repartition(n, "sha256")
+
+
 def service_index(index: DataFrame, service: str) -> DataFrame:
     """Distinct samples one service analysed; the name matches exactly."""
     return index.where(F.col("service_name") == service).select("sha256").distinct()
@@ -32,7 +42,7 @@ def stage_service(index: DataFrame, objects: DataFrame, results: DataFrame, serv
     blobs = service_reports(results, service).join(tagged, "sha256")
     text = blobs.select("sha256", F.lit(service).alias("service_name"),
                         gunzip_text(F.col("results")).alias("results"), "source_tags")
-    return text.where(F.col("results").isNotNull()).distinct()
+    return _spread(text.where(F.col("results").isNotNull())).distinct()
 
 
 def stage_yara(index: DataFrame, results: DataFrame, service: str = "yara") -> DataFrame:
@@ -40,7 +50,7 @@ def stage_yara(index: DataFrame, results: DataFrame, service: str = "yara") -> D
     blobs = service_reports(results, service).join(service_index(index, service), "sha256")
     text = blobs.select("sha256", F.lit(service).alias("service_name"),
                         gunzip_text(F.col("results")).alias("results"))
-    return text.where(F.col("results").isNotNull() & (F.col("results") != EMPTY_YARA_REPORT)).distinct()
+    return _spread(text.where(F.col("results").isNotNull() & (F.col("results") != EMPTY_YARA_REPORT))).distinct()
 
 
 def decompressed_reports(results: DataFrame) -> DataFrame:
