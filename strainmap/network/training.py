@@ -3,10 +3,10 @@
 Training is data-parallel: rows are hashed into shards of bounded size, and
 the rows are partitioned by shard once, so each epoch is one ``mapInPandas``
 round, without a shuffle, in which every shard runs Adam over its rows from
-the broadcast weights.  The driver averages the
-returned weights and optimiser moments, weighted by rows (McMahan et al.,
-2017), and broadcasts them for the next epoch.  With one shard this is plain
-sequential Adam.  Only weights (about 89k values) cross the driver.
+the broadcast weights.  The driver averages the returned weights and
+optimiser moments, weighted by rows (McMahan et al., 2017), and broadcasts
+them for the next epoch.  With one shard this is plain sequential Adam, run
+as a single round.  Only weights (about 89k values) cross the driver.
 
 Scoring is an Arrow-batched ``mapInPandas`` over the rows with the weights
 broadcast; rows are scored in chunks so memory per task stays bounded.
@@ -35,7 +35,8 @@ MAX_ROWS_PER_SHARD = 50_000
 SCORE_CHUNK = 1_000
 
 _ROUND_SCHEMA = T.StructType([T.StructField("shard", T.IntegerType()), T.StructField("rows", T.LongType()),
-                              T.StructField("loss", T.DoubleType()), T.StructField("blob", T.BinaryType())])
+                              T.StructField("loss", T.ArrayType(T.DoubleType())),
+                              T.StructField("blob", T.BinaryType())])
 
 
 def _matrix(series: pd.Series, dtype) -> np.ndarray:
@@ -57,8 +58,9 @@ def _split_state(arrays):
     return params, m, v, int(arrays["t"])
 
 
-def _epoch_runner(state, epoch: int, seed: int, lr: float, batch_size: int):
-    """One epoch over a partition's shards: Adam over each shard's rows from the broadcast state."""
+def _round_runner(state, epochs: list[int], seed: int, lr: float, batch_size: int):
+    """One round over a partition's shards: Adam over each shard's rows for the given epochs,
+    starting from the broadcast state, returning the new state and the last epoch's loss."""
     def run(batches):
         parts = [b for b in batches if len(b)]
         if not parts:
@@ -68,12 +70,14 @@ def _epoch_runner(state, epoch: int, seed: int, lr: float, batch_size: int):
             pdf = pdf.sort_values(["sha256", "draw"], kind="stable")
             p, mm, vv, tt = _split_state(net.unpack(state.value))
             opt = net.Adam(p, lr=lr, state=(mm, vv, tt))
-            rng = np.random.default_rng([seed, epoch, int(shard)])
-            loss = net.train_epoch(p, opt, _matrix(pdf["cnn_features"], np.int64),
-                                   _matrix(pdf["mlp_features"], np.float64),
-                                   _matrix(pdf["target"], np.float64), batch_size, rng)
+            cnn = _matrix(pdf["cnn_features"], np.int64)
+            mlp = _matrix(pdf["mlp_features"], np.float64)
+            target = _matrix(pdf["target"], np.float64)
+            losses = [net.train_epoch(p, opt, cnn, mlp, target, batch_size,
+                                      np.random.default_rng([seed, epoch, int(shard)])) for epoch in epochs]
             blob = _state_blob(p, opt.m, opt.v, opt.t)
-            yield pd.DataFrame({"shard": [int(shard)], "rows": [len(pdf)], "loss": [loss], "blob": [blob]})
+            yield pd.DataFrame({"shard": [int(shard)], "rows": [len(pdf)], "loss": [losses],
+                                "blob": [blob]})
     return run
 
 
@@ -102,10 +106,14 @@ def train(inputs: DataFrame, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE,
         m, v, t = opt_state
     history = []
     sc = spark.sparkContext
-    for epoch in range(epochs):
+    # With several shards, weights are averaged after every epoch; a single shard needs no
+    # averaging, so all its epochs run in one task (the same sequence of Adam steps).
+    rounds = [[e] for e in range(epochs)] if shards > 1 else [list(range(epochs))]
+    for epochs_in_round in rounds:
+        if not epochs_in_round:
+            continue
         state = sc.broadcast(_state_blob(params, m, v, t))
-
-        run = _epoch_runner(state, epoch, seed, lr, batch_size)
+        run = _round_runner(state, epochs_in_round, seed, lr, batch_size)
         results = data.mapInPandas(run, _ROUND_SCHEMA).collect()
         state.destroy()
         total = sum(r.rows for r in results)
@@ -114,7 +122,8 @@ def train(inputs: DataFrame, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE,
         m = {k: sum(w * s[1][k] for w, s in states) for k in net.PARAM_NAMES}
         v = {k: sum(w * s[2][k] for w, s in states) for k in net.PARAM_NAMES}
         t = max(s[3] for _, s in states)
-        history.append((epoch, int(total), float(sum(r.loss * r.rows for r in results) / total)))
+        for i, epoch in enumerate(epochs_in_round):
+            history.append((epoch, int(total), float(sum(r.loss[i] * r.rows for r in results) / total)))
     return params, (m, v, t), history
 
 

@@ -54,11 +54,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ensure_checkpoint_dir(nodes.sparkSession)
     current = _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))) \
         .checkpoint(eager=True)
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both are sets of distinct edges: equal sizes and no edge of the new set missing
+        # from the old one mean the edge set no longer changes.
+        same = nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -61,10 +61,9 @@ def query_relationships(requests: DataFrame, index: DataFrame, objects: DataFram
                         dim: int = EMBEDDING_DIM) -> DataFrame:
     """Per request: the query row at distance 0, then same-label-set rows of its k nearest."""
     q = request_queries(requests.select("request_id", "sha256", "indicators"), index)
-    nn = knn_join(q.select("request_id", "q_sha256", "q_embedding"),
+    nn = knn_join(q.select("request_id", "q_sha256", "q_embedding", "q_labels", "indicators"),
                   index.select("sha256", "embedding", "labels"), k,
-                  query_keys=["request_id"], dim=dim)
-    nn = nn.join(q.select("request_id", "q_labels", "indicators"), "request_id")
+                  query_keys=["request_id"], dim=dim, query_extra=["q_labels", "indicators"])
     is_query = F.col("sha256") == F.col("q_sha256")
     kept = nn.where(is_query | (label_set(F.col("labels")) == label_set(F.col("q_labels"))))
     kept = kept.select("request_id", "sha256", "indicators",
