@@ -37,6 +37,10 @@ def _json_object_with(text: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
+# Strict parsing is costly; keep the optimizer from duplicating it into pushed filters.
+_json_object_with = _json_object_with.asNondeterministic()
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object."""
     return _json_object_with(text, F.lit(""))

@@ -54,6 +54,11 @@ def _gunzip(blobs: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+# The helpers below are costly: marking them non-deterministic keeps the optimizer from
+# moving them below joins and deduplication, or from evaluating them twice for a filter.
+_gunzip = _gunzip.asNondeterministic()
+
+
 def gunzip_text(blob: Column) -> Column:
     """gzip-compressed bytes to UTF-8 text; null or undecodable input gives null."""
     return _gunzip(blob)
@@ -279,6 +284,13 @@ def _yara_rules(texts: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+_parse_cuckoo = _parse_cuckoo.asNondeterministic()
+_parse_objdump = _parse_objdump.asNondeterministic()
+_parse_peinfo = _parse_peinfo.asNondeterministic()
+_parse_richheader = _parse_richheader.asNondeterministic()
+_yara_rules = _yara_rules.asNondeterministic()
+
+
 def parse_cuckoo(text: Column) -> Column:
     """struct<ok, calls>: api_call Results in order, from Python-literal or JSON text."""
     return _parse_cuckoo(text)
