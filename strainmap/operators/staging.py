@@ -16,13 +16,14 @@ from strainmap.functions.reports import EMPTY_YARA_REPORT, gunzip_text
 
 
 def _spread(text: DataFrame) -> DataFrame:
-    """Hash-partition report texts by sample over the configured shuffle partitions.
+    """Hash-partition report texts by (sample, text) over the configured shuffle partitions.
 
-    The distinct that follows reuses this partitioning, and the parsing that
-    comes after it gets one task per partition instead of a few coalesced ones.
+    The distinct that follows reuses this partitioning (its keys include both),
+    the parsing after it gets one task per partition instead of a few coalesced
+    ones, and a sample with many distinct reports is spread over many tasks.
     """
     n = int(text.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return text.repartition(n, "sha256")
+    return text.repartition(n, "sha256", "results")
 
 
 def service_index(index: DataFrame, service: str) -> DataFrame:
