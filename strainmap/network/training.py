@@ -93,11 +93,15 @@ def train(inputs: DataFrame, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE,
     ensure_checkpoint_dir(spark)
     draw = F.col("draw") if "draw" in inputs.columns else F.lit(-1).cast("long")
     n = inputs.count()
+    start = {k: a.copy() for k, a in (params or net.init_params(seed)).items()}
+    if n == 0:
+        zeros = {k: np.zeros_like(a) for k, a in start.items()}
+        return start, opt_state or (zeros, {k: z.copy() for k, z in zeros.items()}, 0), []
     shards = max(1, math.ceil(n / max_rows_per_shard))
     data = inputs.select(F.pmod(F.xxhash64(F.lit(seed), F.col("sha256"), draw), F.lit(shards)).cast("int")
                          .alias("shard"), "sha256", draw.alias("draw"), "cnn_features", "mlp_features",
                          "target").repartition(shards, "shard").checkpoint(eager=True)
-    params = {k: a.copy() for k, a in (params or net.init_params(seed)).items()}
+    params = start
     if opt_state is None:
         m = {k: np.zeros_like(a) for k, a in params.items()}
         v = {k: np.zeros_like(a) for k, a in params.items()}
