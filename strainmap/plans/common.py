@@ -20,14 +20,13 @@ def output_path(spark: SparkSession, name: str, warehouse: str | None = None) ->
     return join_path(warehouse or warehouse_root(spark), name)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write a Parquet table and return it read back, so later steps start from the file."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new version of a Parquet table under ``path`` and return it read back.
+
+    Earlier versions are never replaced or removed; readers take the newest one.
+    """
+    v = next_version(df.sparkSession, path, run_clock())
+    return write_version(df, path, v)
 
 
 def run_clock() -> int:
@@ -46,8 +45,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions stored under ``path`` as ``version=<n>`` folders, ascending."""
+def versions(spark: SparkSession, path: str, complete_only: bool = True) -> list[int]:
+    """Versions stored under ``path`` as ``version=<n>`` folders, ascending.
+
+    A version is complete once its write finished (its ``_SUCCESS`` marker exists).
+    """
     if not path_exists(spark, path):
         return []
     fs, jpath = _filesystem(spark, path)
@@ -55,7 +57,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version="):
-            if path_exists(spark, join_path(path, name, "_SUCCESS")):
+            if not complete_only or path_exists(spark, join_path(path, name, "_SUCCESS")):
                 out.append(int(name[len("version="):]))
     return sorted(out)
 
@@ -81,5 +83,5 @@ def read_latest(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
 
 def next_version(spark: SparkSession, path: str, proposed: int) -> int:
     """A version number above every stored one, ``proposed`` when that is already so."""
-    found = versions(spark, path)
+    found = versions(spark, path, complete_only=False)
     return max([proposed] + [v + 1 for v in found])

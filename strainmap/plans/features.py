@@ -140,8 +140,7 @@ def fetch_training_delta(spark: SparkSession, root: str, checkpoint: int | None
     stored = read_checkpoint(spark, ck_path) if checkpoint is None else checkpoint
     wide = wide_features(spark, root)
     delta = wide if stored is None else wide.where(F.col("timestamp") > F.lit(stored))
-    run = run_clock()
-    written = write_table(delta, join_path(output_path(spark, DELIVERIES, warehouse), f"run={run}"))
+    written = write_table(delta, output_path(spark, DELIVERIES, warehouse))
     newest = written.agg(F.max("timestamp").alias("m")).first().m
     if newest is not None:
         store_checkpoint(spark, ck_path, int(newest))

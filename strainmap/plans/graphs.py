@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainmap.operators import graphs as G
 from strainmap.operators import similarity
-from strainmap.plans.common import load_taxonomy, output_path, write_table
+from strainmap.plans.common import (load_taxonomy, next_version, output_path, run_clock, version_path,
+                                    write_table)
 from strainmap.sources import tables
 
 #: Default search pattern for node names.
@@ -92,6 +93,7 @@ def relationship_graph(spark: SparkSession, root: str, warehouse: str | None = N
         tables.read_table(spark, root, tables.OBJECTS), load_taxonomy(spark, root))
     nodes = write_table(G.relationship_graph_nodes(rels, requests),
                         output_path(spark, "relationship_graph/nodes", warehouse))
-    G.graph_documents_from_nodes(nodes).write.mode("overwrite").json(
-        output_path(spark, "relationship_graph/documents", warehouse))
+    docs_path = output_path(spark, "relationship_graph/documents", warehouse)
+    G.graph_documents_from_nodes(nodes).write.mode("errorifexists").json(
+        version_path(docs_path, next_version(spark, docs_path, run_clock())))
     return nodes
