@@ -3,10 +3,10 @@
 Training is data-parallel: rows are hashed into shards of bounded size, and
 the rows are partitioned by shard once, so each epoch is one ``mapInPandas``
 round, without a shuffle, in which every shard runs Adam over its rows from
-the broadcast weights.  The driver averages the returned weights and
+the broadcast weights.  The Spark driver averages the returned weights and
 optimiser moments, weighted by rows (McMahan et al., 2017), and broadcasts
 them for the next epoch.  With one shard this is plain sequential Adam, run
-as a single round.  Only weights (about 89k values) cross the driver.
+as a single round.  Only weights (about 89k values) cross the Spark driver.
 
 Scoring is an Arrow-batched ``mapInPandas`` over the rows with the weights
 broadcast; rows are scored in chunks so memory per task stays bounded.

@@ -1,7 +1,7 @@
 import pytest
 
 from strainmap.plans import graphs as G
-from strainmap.plans import reference_sql
+from strainmap.plans import query_sql
 
 from conftest import sf_dir
 from oracle import assert_matches
@@ -15,12 +15,12 @@ SQL_QUERIES = ["load_graph_exports", "load_graph_links", "search_graph_nodes", "
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
 def test_graph_query_matches_sql(spark, name, sf):
     root = sf_dir(sf)
-    assert_matches(getattr(G, name)(spark, root), reference_sql(name), root)
+    assert_matches(getattr(G, name)(spark, root), query_sql(name), root)
 
 
 def test_odd_graphs_documents_parse_or_quarantine(spark):
     odd = sf_dir("sf0.01").replace("sf0.01", "odd")
-    assert_matches(G.graph_exports_summary(spark, odd), reference_sql("graph_exports_summary"), odd)
+    assert_matches(G.graph_exports_summary(spark, odd), query_sql("graph_exports_summary"), odd)
 
 
 def test_malformed_documents_are_set_aside(spark):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strainmap.plans import index_analysis as IA
-from strainmap.plans import reference_sql
+from strainmap.plans import query_sql
 from strainmap.operators.components import connected_components
 
 from conftest import sf_dir
@@ -17,7 +17,7 @@ SQL_QUERIES = ["confusion_matrix", "index_sigmoid_loss", "index_subset_accuracy"
 @pytest.mark.parametrize("name", SQL_QUERIES)
 def test_index_query_matches_sql(spark, name):
     root = sf_dir("sf0.01")
-    assert_matches(getattr(IA, name)(spark, root), reference_sql(name), root)
+    assert_matches(getattr(IA, name)(spark, root), query_sql(name), root)
 
 
 def _union_find_components(nodes, edges):
@@ -54,7 +54,7 @@ def test_related_sample_clusters_match_union_find(spark):
     got = {r.sha256: (r.cluster_id, r.cluster_size) for r in IA.related_sample_clusters(spark, root).collect()}
     con = duck_connection(root)
     nodes = [r[0] for r in con.execute("SELECT sha256 FROM embedding_index").fetchall()]
-    edge_sql = reference_sql("relationship_edges_all").replace("least(500", "least(100")
+    edge_sql = query_sql("relationship_edges_all").replace("least(500", "least(100")
     edges = [(a, b) for a, b, _ in con.execute(edge_sql).fetchall()]
     comp = _union_find_components(nodes, edges)
     sizes = {}
@@ -68,7 +68,7 @@ def test_distance_quantiles_within_rank_tolerance(spark):
     root = sf_dir("sf0.01")
     got = {tuple(r.label_set): r for r in IA.approx_neighbour_distance_quantiles(spark, root).collect()}
     con = duck_connection(root)
-    sql = reference_sql("knn_join_all").replace("least(100", "least(2")
+    sql = query_sql("knn_join_all").replace("least(100", "least(2")
     rows = con.execute(f"SELECT k.query_sha256, k.distance, list_sort(list_distinct(e.labels)) "
                        f"FROM ({sql}) k JOIN embedding_index e ON e.sha256 = k.query_sha256 WHERE k.rank = 2").fetchall()
     groups = {}

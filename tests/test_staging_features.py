@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import brute
 from oracle import normalize
 from strainmap.plans import features as Fe
-from strainmap.plans import reference_sql
+from strainmap.plans import query_sql
 from strainmap.plans import staging as S
 
 from conftest import sf_dir
@@ -73,4 +73,4 @@ SQL_QUERIES = ["service_coverage", "load_vocabularies", "tag_format_issues", "fa
 @pytest.mark.parametrize("where", ROOTS)
 def test_query_matches_sql(spark, name, where):
     mod = S if hasattr(S, name) else Fe
-    assert_matches(getattr(mod, name)(spark, _root(where)), reference_sql(name), _root(where))
+    assert_matches(getattr(mod, name)(spark, _root(where)), query_sql(name), _root(where))

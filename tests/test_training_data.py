@@ -58,13 +58,14 @@ def test_class_counts_and_folds(spark):
 
 def test_fold_sizes_for_small_classes(spark):
     for n, sizes in ((7, [3, 2, 2]), (2, [1, 1, 0]), (1, [1, 0, 0]), (9, [3, 3, 3])):
+        # made-up 64-character ids, one class
         df = spark.createDataFrame([(f"{i:064x}", 5) for i in range(n)], "sha256 string, class_key int")
         got = Counter(r.fold for r in P.stratified_folds(df).collect())
         assert [got.get(f, 0) for f in range(3)] == sizes
 
 
 def test_oversampling_laws(spark):
-    # class sizes 5, 2 and 1: every class ends with 5 rows, originals kept once
+    # made-up ids in classes of sizes 5, 2 and 1: every class ends with 5 rows, originals kept once
     rows = [(f"{i:064x}", k) for i, k in enumerate([101] * 5 + [202] * 2 + [303])]
     folds = spark.createDataFrame([(s, k, 1) for s, k in rows], "sha256 string, class_key int, fold int")
     got = P.oversample(folds, test_fold=0).collect()
