@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strainmap.operators.ranking import prefix_bucket, ranks_within
 from strainmap.session import ensure_checkpoint_dir
 
 
@@ -45,15 +46,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(out)
 
 
+def _dense_ids(nodes: DataFrame) -> DataFrame:
+    """Distinct node names with long ids assigned in name order (0, 1, 2, ...)."""
+    ranked = ranks_within(nodes.withColumn("_all", F.lit(0)), ["_all"], ["node"], prefix_bucket("node"))
+    return ranked.select("node", F.col("_rank").alias("nid"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component of every node: ``node``, ``component`` (its smallest node id).
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` columns
-    holding node ids.  Nodes without edges form their own component.
+    holding node ids.  Nodes without edges form their own component.  Names are
+    mapped once to long ids in name order, so rounds shuffle 8-byte keys and the
+    smallest id of a component is its smallest name.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    current = _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))) \
-        .checkpoint(eager=True)
+    names = (nodes.select("node")
+             .unionByName(edges.select(F.col("src").alias("node")))
+             .unionByName(edges.select(F.col("dst").alias("node")))
+             .where(F.col("node").isNotNull()).distinct())
+    ids = _dense_ids(names).checkpoint(eager=True)
+    src = ids.select(F.col("node").alias("src"), F.col("nid").alias("a"))
+    dst = ids.select(F.col("node").alias("dst"), F.col("nid").alias("b"))
+    current = _canonical(edges.join(src, "src").join(dst, "dst").select("a", "b")).checkpoint(eager=True)
     size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
@@ -66,6 +81,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    centre = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return (nodes.select("node").distinct().join(centre, "node", "left")
+    centre = current.select(F.col("a").alias("nid"), F.col("b").alias("cid"))
+    labelled = ids.join(centre, "nid", "left").select("node", F.coalesce("cid", "nid").alias("cid"))
+    names_of = ids.select(F.col("nid").alias("cid"), F.col("node").alias("component"))
+    return (nodes.select("node").distinct().join(labelled, "node", "left").join(names_of, "cid", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
