@@ -52,7 +52,28 @@ def _dense_ids(nodes: DataFrame) -> DataFrame:
     return ranked.select("node", F.col("_rank").alias("nid"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and a hash over all of them; two rounds that share both made the same set."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connect(edges: DataFrame) -> DataFrame:
+    """Component of every node on an edge: ``node``, ``component`` (its smallest node).
+
+    ``edges`` has long columns ``src`` and ``dst``.  Rounds go on until the edges no
+    longer change.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    current = _canonical(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint(eager=True)
+    before, now = None, _fingerprint(current)
+    while before != now and now[0]:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        before, now = now, _fingerprint(current)
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component of every node: ``node``, ``component`` (its smallest node id).
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` columns
@@ -68,20 +89,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     ids = _dense_ids(names).checkpoint(eager=True)
     src = ids.select(F.col("node").alias("src"), F.col("nid").alias("a"))
     dst = ids.select(F.col("node").alias("dst"), F.col("nid").alias("b"))
-    current = _canonical(edges.join(src, "src").join(dst, "dst").select("a", "b")).checkpoint(eager=True)
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        nxt_size = nxt.count()
-        # Both are sets of distinct edges: equal sizes and no edge of the new set missing
-        # from the old one mean the edge set no longer changes.
-        same = nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").limit(1).count() == 0
-        current, size = nxt, nxt_size
-        if same:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    centre = current.select(F.col("a").alias("nid"), F.col("b").alias("cid"))
+    numbered = edges.join(src, "src").join(dst, "dst").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    centre = connect(numbered).select(F.col("node").alias("nid"), F.col("component").alias("cid"))
     labelled = ids.join(centre, "nid", "left").select("node", F.coalesce("cid", "nid").alias("cid"))
     names_of = ids.select(F.col("nid").alias("cid"), F.col("node").alias("component"))
     return (nodes.select("node").distinct().join(labelled, "node", "left").join(names_of, "cid", "left")
