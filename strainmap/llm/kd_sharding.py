@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -65,20 +65,20 @@ def leaves(tree: Cuts, node: Node) -> list[Node]:
     return [x for half in halves(node) for x in leaves(tree, half)] if node in tree else [node]
 
 
-def by_leaf(tree: Cuts, node: Node, value: Callable[[Node], Column]) -> Column:
-    """For each row the value of the leaf it falls into."""
+def by_leaf(tree: Cuts, node: Node, value: Callable[[Node], object]) -> str:
+    """SQL expression that gives each row the value of the leaf it falls into."""
     if node not in tree:
-        return value(node)
+        return str(value(node))
     dimension, last = tree[node]
     left, right = halves(node)
-    return F.when(F.col(f"_k{dimension}") > last, by_leaf(tree, right, value)).otherwise(by_leaf(tree, left, value))
+    return f"if(_k{dimension} > {last}L, {by_leaf(tree, right, value)}, {by_leaf(tree, left, value)})"
 
 
 def level_cuts(rows: DataFrame, tree: Cuts, root: Node, dimensions: int) -> Cuts:
     """Cuts for all leaves that still hold several shards."""
     keys = [f"_k{i}" for i in range(dimensions)]
     open_leaves = {node[0]: node for node in leaves(tree, root) if node[1] > 1}
-    inner = rows.withColumn("node", by_leaf(tree, root, lambda x: F.lit(x[0]))).where(F.col("node").isin([*open_leaves]))
+    inner = rows.withColumn("node", F.expr(by_leaf(tree, root, lambda x: x[0]))).where(F.col("node").isin([*open_leaves]))
     found: Cuts = {node: (0, 0) for node in open_leaves.values()}  # of nodes without rows
     ranges: dict[Node, tuple[int, int, int]] = {}
     wanted: dict[Node, float] = {}
@@ -89,34 +89,33 @@ def level_cuts(rows: DataFrame, tree: Cuts, root: Node, dimensions: int) -> Cuts
         widest = max(range(dimensions), key=lambda i: r[f"high_k{i}"] - r[f"low_k{i}"])
         ranges[node] = (widest, r[f"low_k{widest}"], r[f"high_k{widest}"])
         wanted[node], slack[node] = r["bytes"] * (node[1] // 2) / node[1], r["bytes"] * TOLERANCE
-    nothing = F.lit(None).cast("long")
     while ranges:
         step = {node: (high - low) // BINS + 1 for node, (_, low, high) in ranges.items()}
 
-        def of(value: Callable[[Node], Column]) -> Column:
-            return by_leaf(tree, root, lambda node: value(node) if node in ranges else nothing)
+        def of(value: Callable[[Node], str]) -> Column:
+            return F.expr(by_leaf(tree, root, lambda node: value(node) if node in ranges else "null"))
 
-        bins = (rows.select("size", of(lambda x: F.lit(x[0]).cast("long")).alias("node"),
-                            of(lambda x: F.when(F.col(f"_k{ranges[x][0]}") <= ranges[x][2],
-                                                F.col(f"_k{ranges[x][0]}") - ranges[x][1])).alias("at"),
-                            of(lambda x: F.lit(step[x]).cast("long")).alias("width")).where("at >= 0")
+        def place(node: Node) -> str:
+            dimension, low, high = ranges[node]
+            return f"if(_k{dimension} <= {high}L, _k{dimension} - {low}L, null)"
+
+        bins = (rows.select("size", of(lambda x: str(x[0])).alias("node"), of(place).alias("at"),
+                            of(lambda x: f"{step[x]}L").alias("width")).where("at >= 0")
                 .groupBy("node", F.expr("at div width").alias("bin"))
-                .agg(F.sum("size").alias("bytes"), F.min("at").alias("low"), F.max("at").alias("high")).collect())
-        for node, (dimension, start, end) in list(ranges.items()):
-            found[node] = (dimension, end)
-            for r in sorted((r for r in bins if r["node"] == node[0]), key=lambda r: r["bin"]):
-                if r["bytes"] < wanted[node]:
-                    wanted[node] -= r["bytes"]
-                    continue
-                first, last = start + r["low"], start + r["high"]
-                if first < last and r["bytes"] > slack[node]:
-                    ranges[node] = (dimension, first, last)
-                    del found[node]
-                else:  # the bin goes to the side that it leaves closer to its share
-                    found[node] = (dimension, first - 1 if 2 * wanted[node] < r["bytes"] else last)
-                break
-            if node in found:
-                del ranges[node]
+                .agg(F.sum("size").alias("bytes"), F.min("at").alias("low"), F.max("at").alias("high")))
+        before = F.sum("bytes").over(Window.partitionBy("node").orderBy("bin")) - F.col("bytes")
+        share = F.expr("case node " + " ".join(f"when {x[0]} then {wanted[x]!r}D" for x in ranges) + " end")
+        # the one bin of each node in which the left side reaches its share
+        for r in bins.withColumn("before", before).withColumn("share", share).where(
+                "before < share and before + bytes >= share").collect():
+            node = open_leaves[r["node"]]
+            dimension, start, _ = ranges.pop(node)
+            first, last = start + r["low"], start + r["high"]
+            wanted[node] -= r["before"]
+            if first < last and r["bytes"] > slack[node]:
+                ranges[node] = (dimension, first, last)
+            else:  # the bin goes to the side that it leaves closer to its share
+                found[node] = (dimension, first - 1 if 2 * wanted[node] < r["bytes"] else last)
     return found
 
 
@@ -130,15 +129,14 @@ def shard_by_bytes(rows: DataFrame, dimensions: list[str], shards: int | None =
     """
     ensure_checkpoint_dir(rows.sparkSession)
     names = rows.columns
-    rows = rows.withColumn("_tie", F.xxhash64(*names, F.monotonically_increasing_id())).checkpoint()
+    rows = coordinates(rows.withColumn("_tie", F.xxhash64(*names, F.monotonically_increasing_id())), dimensions).checkpoint()
     if shards is None:
         shards = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) // target_bytes))
-    rows = coordinates(rows, dimensions)
     root: Node = (0, shards)
     tree: Cuts = {}
     while any(n > 1 for _, n in leaves(tree, root)):
         tree |= level_cuts(rows, tree, root, len(dimensions))
-    rows = rows.withColumn("shard", by_leaf(tree, root, lambda x: F.lit(x[0])))
+    rows = rows.withColumn("shard", F.expr(by_leaf(tree, root, lambda x: x[0])))
     return ranks_within(rows.select(*names, "_tie", "shard"), ["shard"], ["_tie"], hash_bucket("_tie")).select(
         *names, "shard", F.col("_rank").alias("slot"))
 
