@@ -45,7 +45,7 @@ def parse_failures(staged: dict[str, DataFrame]) -> DataFrame:
 
 def unknown_tokens(tokens: DataFrame, vocab: Column) -> DataFrame:
     """Tokens (one row per occurrence: report_id, sha256, token) absent from a vocabulary."""
-    missing = tokens.where(~F.coalesce(F.map_contains_key(vocab, F.col("token")), F.lit(False)))
+    missing = tokens.where(F.col("token").isNotNull() & ~F.map_contains_key(vocab, F.col("token")))
     return missing.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"),
                                         F.countDistinct("report_id").alias("reports"),
                                         F.countDistinct("sha256").alias("samples"))
@@ -117,6 +117,6 @@ def rich_header_toolchains(staged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 def yara_rule_hits(staged_yara: DataFrame) -> DataFrame:
     """Per rule name: staged non-empty YARA reports and samples that list it."""
     rules = staged_yara.select("sha256", F.xxhash64("sha256", "results").alias("report_id"),
-                               F.explode(F.array_distinct(R.yara_rules(F.col("results")))).alias("rule"))
+                               F.explode(F.array_distinct(R.yara_rules(F.col("results")))).alias("rule")).where(F.col("rule").isNotNull())
     return rules.groupBy("rule").agg(F.countDistinct("report_id").alias("reports"),
                                      F.countDistinct("sha256").alias("samples"))

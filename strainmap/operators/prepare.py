@@ -161,5 +161,4 @@ def minibatches(inputs: DataFrame, batch_size: int = BATCH_SIZE, seed: int = SHU
     ranked = ranks_within(keyed.withColumn("_all", F.lit(0)), ["_all"], ["_h", "sha256"], hash_bucket("_h"))
     full = F.floor(F.col("_group_size") / batch_size) * batch_size
     return ranked.where(F.col("_rank") < full).select(
-        "sha256", F.floor(F.col("_rank") / batch_size).cast("long").alias("batch"),
-        F.pmod(F.col("_rank"), F.lit(batch_size)).cast("int").alias("position"))
+        "sha256", F.floor(F.col("_rank") / batch_size).cast("int").alias("batch"))

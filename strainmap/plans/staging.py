@@ -85,15 +85,13 @@ def _vocab_lines(spark: SparkSession, root: str) -> DataFrame:
 def unknown_api_calls(spark: SparkSession, root: str) -> DataFrame:
     """API names in sandbox reports that the API vocabulary lacks: occurrences, reports, samples."""
     occ = X.api_call_occurrences(staged_reports(spark, root, R.CUCKOO))
-    out = X.unknown_tokens(occ, vocab.vocabulary_map(_vocab_lines(spark, root), vocab.API_CALLS))
-    return out.select(F.col("token").alias("api_name"), "occurrences", "reports", "samples")
+    return X.unknown_tokens(occ, vocab.vocabulary_map(_vocab_lines(spark, root), vocab.API_CALLS))
 
 
 def unknown_opcodes(spark: SparkSession, root: str) -> DataFrame:
     """Opcodes in disassembly reports that the opcode vocabulary lacks: occurrences, reports, samples."""
     occ = X.opcode_occurrences(staged_reports(spark, root, R.OBJDUMP))
-    out = X.unknown_tokens(occ, vocab.vocabulary_map(_vocab_lines(spark, root), vocab.OPCODES))
-    return out.select(F.col("token").alias("opcode"), "occurrences", "reports", "samples")
+    return X.unknown_tokens(occ, vocab.vocabulary_map(_vocab_lines(spark, root), vocab.OPCODES))
 
 
 def yara_rule_hits(spark: SparkSession, root: str) -> DataFrame:

@@ -99,4 +99,4 @@ def unindexed_samples(spark: SparkSession, root: str) -> DataFrame:
     """Training-eligible samples missing from the similarity index, to embed at the next refresh."""
     rows = training_rows(spark, root)
     index = tables.read_table(spark, root, tables.EMBEDDING_INDEX).select("sha256")
-    return rows.join(index, "sha256", "left_anti").select("sha256", "label_ids", "timestamp")
+    return rows.join(index, "sha256", "left_anti").select("sha256", "timestamp")
