@@ -37,13 +37,13 @@ def _truncated_normal(rng, shape, std=0.1):
     return out
 
 
-def init_params(seed: int = INIT_SEED) -> dict[str, np.ndarray]:
+def init_params(seed: int = INIT_SEED, tokens: int = VOCAB) -> dict[str, np.ndarray]:
     """Fresh weights: truncated normal (sigma 0.1), biases 0.1, embedding uniform in [-1, 1]."""
     rng = np.random.default_rng(seed)
     p = {
         "W1": _truncated_normal(rng, (DENSE, DENSE)), "b1": np.full(DENSE, 0.1),
         "W2": _truncated_normal(rng, (DENSE, DENSE)), "b2": np.full(DENSE, 0.1),
-        "E": rng.uniform(-1.0, 1.0, size=(VOCAB, EMBED)),
+        "E": rng.uniform(-1.0, 1.0, size=(tokens, EMBED)),
         "K1": _truncated_normal(rng, KERNEL + (1, CONV1)), "c1": np.full(CONV1, 0.1),
         "K2": _truncated_normal(rng, KERNEL + (CONV1, CONV2)), "c2": np.full(CONV2, 0.1),
         "Wo": _truncated_normal(rng, (HEAD_IN, OUT)), "bo": np.full(OUT, 0.1),
@@ -93,7 +93,8 @@ def _conv_backward(dz, xp, k):
 
 def forward(p, cnn, mlp, keep_mask=None):
     """Logits for a batch; ``keep_mask`` (0/1 over the 257 head inputs) applies dropout."""
-    tokens = np.clip(np.asarray(cnn, dtype=np.int64), 0, VOCAB - 1)
+    tokens = np.asarray(cnn, dtype=np.int64)
+    tokens = np.where((tokens >= 0) & (tokens < len(p["E"])), tokens, 0)  # tokens newer than the model count as padding
     x = np.asarray(mlp, dtype=np.float64)
     b = len(x)
     a1 = np.maximum(x @ p["W1"] + p["b1"], 0.0)

@@ -1,6 +1,6 @@
 """Training and scoring the network on a cluster.
 
-Training is data-parallel: rows are hashed into shards of bounded size, and
+Training is data-parallel: rows are hashed into a fixed number of shards, and
 the rows are partitioned by shard once, so each epoch is one ``mapInPandas``
 round, without a shuffle, in which every shard runs Adam over its rows from
 the broadcast weights.  The Spark driver averages the returned weights and
@@ -14,8 +14,6 @@ broadcast; rows are scored in chunks so memory per task stays bounded.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,8 +27,8 @@ from strainmap.session import ensure_checkpoint_dir
 EPOCHS = 10
 BATCH_SIZE = 100
 LEARNING_RATE = 0.01
-#: Rows per training shard; a shard's rows are held in memory by one task.
-MAX_ROWS_PER_SHARD = 50_000
+#: Most rows a fit reads, those with the smallest hashes; a shard's rows are held in memory by one task.
+FIT_ROWS = 50_000
 #: Rows per forward pass when scoring.
 SCORE_CHUNK = 1_000
 
@@ -83,21 +81,28 @@ def _round_runner(state, epochs: list[int], seed: int, lr: float, batch_size: in
 
 def train(inputs: DataFrame, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, lr: float = LEARNING_RATE,
           params: dict | None = None, opt_state: tuple | None = None, seed: int = net.INIT_SEED,
-          max_rows_per_shard: int = MAX_ROWS_PER_SHARD):
+          shards: int = 1, fit_rows: int = FIT_ROWS):
     """Fit the network on ``inputs`` (sha256, cnn_features, mlp_features, target[, draw]).
 
     Returns (params, optimiser state, history) where history lists
     (epoch, rows, mean training loss).  ``params``/``opt_state`` continue a model.
+    Whatever the size of ``inputs``, the same number of shards is trained, on at most
+    about ``fit_rows`` rows.
     """
     spark = inputs.sparkSession
     ensure_checkpoint_dir(spark)
     draw = F.col("draw") if "draw" in inputs.columns else F.lit(-1).cast("long")
     n = inputs.count()
-    start = {k: a.copy() for k, a in (params or net.init_params(seed)).items()}
+    if params is None:
+        largest = inputs.agg(F.max(F.array_max("cnn_features"))).first()[0] or 0
+        params = net.init_params(seed, max(net.VOCAB, int(largest) + 1))
+    start = {k: a.copy() for k, a in params.items()}
     if n == 0:
         zeros = {k: np.zeros_like(a) for k, a in start.items()}
         return start, opt_state or (zeros, {k: z.copy() for k, z in zeros.items()}, 0), []
-    shards = max(1, math.ceil(n / max_rows_per_shard))
+    own = F.xxhash64(F.lit(~seed), "sha256", draw)
+    if n > fit_rows:
+        inputs = inputs.where(F.pmod(own, F.lit(n)) < fit_rows)
     data = inputs.select(F.pmod(F.xxhash64(F.lit(seed), F.col("sha256"), draw), F.lit(shards)).cast("int")
                          .alias("shard"), "sha256", draw.alias("draw"), "cnn_features", "mlp_features",
                          "target").repartition(shards, "shard").checkpoint(eager=True)
