@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,26 +126,41 @@ def read_checkpoint(spark: SparkSession, path: str) -> int | None:
     """The stored delivery checkpoint (epoch seconds), or None when none is stored."""
     if not path_exists(spark, path):
         return None
-    row = spark.read.parquet(path).agg(F.max_by("checkpoint", "stored_at").alias("c")).first()
+    row = spark.read.parquet(path).agg(F.max_by("checkpoint", "sequence").alias("c")).first()
     return None if row is None or row.c is None else int(row.c)
 
 
 def store_checkpoint(spark: SparkSession, path: str, checkpoint: int) -> None:
-    spark.createDataFrame([(int(checkpoint), run_clock())], "checkpoint long, stored_at long") \
-        .coalesce(1).write.mode("append").parquet(path)
+    """Append a checkpoint; the highest sequence number is the current one."""
+    last = spark.read.parquet(path).agg(F.max("sequence")).first()[0] if path_exists(spark, path) else None
+    spark.createDataFrame([(int(checkpoint), run_clock(), (last or 0) + 1)],
+                          "checkpoint long, stored_at long, sequence long").coalesce(1).write.mode("append").parquet(path)
 
 
-def fetch_training_delta(spark: SparkSession, root: str, checkpoint: int | None = None,
-                         warehouse: str | None = None) -> DataFrame:
-    """Wide rows newer than the stored checkpoint; the checkpoint advances after the write."""
-    ck_path = output_path(spark, CHECKPOINTS, warehouse)
-    stored = read_checkpoint(spark, ck_path) if checkpoint is None else checkpoint
+def deliver(spark: SparkSession, root: str, consumer: str, checkpoint: int | None = None,
+            warehouse: str | None = None) -> tuple[DataFrame, Callable[[], None]]:
+    """Write the wide rows that ``consumer`` hasn't had yet, and return them with a function that confirms them.
+
+    Each consumer has a checkpoint of its own.  It moves to the newest delivered row only
+    when the consumer confirms, so that rows of a failed run are delivered again.
+    """
+    path = join_path(output_path(spark, CHECKPOINTS, warehouse), consumer)
+    stored = read_checkpoint(spark, path) if checkpoint is None else checkpoint
     wide = wide_features(spark, root)
     delta = wide if stored is None else wide.where(F.col("timestamp") > F.lit(stored))
     written = write_table(delta, output_path(spark, DELIVERIES, warehouse))
-    newest = written.agg(F.max("timestamp").alias("m")).first().m
-    if newest is not None:
-        store_checkpoint(spark, ck_path, int(newest))
-    elif stored is not None and checkpoint is not None:
-        store_checkpoint(spark, ck_path, int(stored))
+
+    def confirm() -> None:
+        newest = written.agg(F.max("timestamp")).first()[0]
+        if newest is not None or checkpoint is not None:
+            store_checkpoint(spark, path, checkpoint if newest is None else newest)
+
+    return written, confirm
+
+
+def fetch_training_delta(spark: SparkSession, root: str, checkpoint: int | None = None,
+                         warehouse: str | None = None) -> DataFrame:
+    """Wide rows newer than the stored checkpoint; the checkpoint advances after the write."""
+    written, confirm = deliver(spark, root, "export", checkpoint, warehouse)
+    confirm()
     return written

@@ -140,9 +140,9 @@ def test_delta_after_checkpoint(spark, scratch):
     wh = os.path.join(scratch, "wh")
     got = Fe.fetch_training_delta(spark, scratch, checkpoint=10, warehouse=wh).collect()
     assert [r.timestamp for r in got] == [11]
-    assert Fe.read_checkpoint(spark, os.path.join(wh, Fe.CHECKPOINTS)) == 11
+    assert Fe.read_checkpoint(spark, os.path.join(wh, Fe.CHECKPOINTS, "export")) == 11
     assert Fe.fetch_training_delta(spark, scratch, warehouse=wh).count() == 0
-    assert Fe.read_checkpoint(spark, os.path.join(wh, Fe.CHECKPOINTS)) == 11
+    assert Fe.read_checkpoint(spark, os.path.join(wh, Fe.CHECKPOINTS, "export")) == 11
 
 
 def test_vocabulary_files_round_trip(spark, scratch):
