@@ -23,7 +23,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="strainmap-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strainmap-ckpt-"))
     session.conf.set("strainmap.warehouse", tempfile.mkdtemp(prefix="strainmap-wh-"))
     yield session
 
