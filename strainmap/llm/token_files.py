@@ -9,6 +9,8 @@ touching the ids, or the ids of a few documents without the rest of a file.
 
 from __future__ import annotations
 
+import gc
+import json
 import os
 import re
 import zlib
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from strainmap.llm.text_columns import batch_column, in_groups
 from strainmap.llm.word_bpe import read_definition
@@ -46,6 +49,10 @@ class PieceEncoder:
     def __init__(self, definition: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
+        model = json.loads(definition)["model"]
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        # each piece comes once, so the model's own cache would only cost time
+        self.tokenizer.model = BPE(model["vocab"], merges, cache_capacity=0)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
@@ -63,7 +70,7 @@ class PieceEncoder:
         """Ids of each text and the end id, as 32-bit integers."""
         cut = [self.cut(t) if self.wide_space(t) else t.split(" ") for t in texts]
         first = self.plain([pieces.pop(0) for pieces in cut])
-        self.learn({p for pieces in cut for p in pieces})
+        self.learn(set().union(*cut))
         return [b"".join([a.tobytes(), *map(self.known.__getitem__, pieces), self.end])
                 for a, pieces in zip(first, cut, strict=True)]
 
@@ -71,7 +78,7 @@ class PieceEncoder:
         """Encode the pieces that aren't known yet, each with the space before it."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = [p for p in pieces if p not in self.known]
+        new = pieces.difference(self.known)
         alone = [p for p in new if not p or " " in p]
         self.known.update(zip(alone, [x.tobytes() for x in self.plain([" " + p for p in alone])], strict=True))
         rest = [p for p in new if p and " " not in p]
@@ -96,7 +103,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         encoder = PieceEncoder(definition.value, end_id)
 
         def apply(texts):
+            gc.disable()  # nothing here refers to itself, and walking the remembered pieces takes a tenth of the time
             rows = [x for group in in_groups(texts) for x in encoder.encode(group)]
+            gc.enable()
             ends = np.cumsum([0, *(len(x) // 4 for x in rows)], dtype=np.int32)
             return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(rows), np.int32)))
         return apply
