@@ -24,7 +24,7 @@ from strainmap.session import join_path
 LEAST_REVISIT = 100
 BREAK = "\r\n"
 #: Bytes of an archive that one task reads together.
-STRETCH = 32 << 20
+STRETCH = 8 << 20
 INDEX = "file string, offset long, length long, record_id string"
 
 
@@ -174,5 +174,7 @@ def read_records(index: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                           [c.split()[0] for c in kind.split(", ")])
 
-    return (index.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / STRETCH))
+    # rows of the index are small, so the number of tasks follows the bytes that they stand for
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // STRETCH + 1
+    return (index.select("file", "offset", "length").repartition(tasks, "file", F.floor(F.col("offset") / STRETCH))
             .sortWithinPartitions("file", "offset").mapInArrow(fetch, kind))
