@@ -189,15 +189,24 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     return docs.withColumn(into, batch_column(F.col(text), make, f"struct<open:{spans},spans:{spans}>"))
 
 
+def masked(text: str, spans: list[dict], mask: str) -> str:
+    """The text with each run of overlapping spans, given by ascending start, replaced by one ``mask``."""
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += [text[at:span["start"]], mask]
+        at = max(at, span["end"])
+    return "".join(parts) + text[at:]
+
+
 def redact(docs: DataFrame, secrets: str = "secrets", text: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every span of ``secrets.spans`` in the text replaced by ``mask``; other texts stay as they are."""
-    pieces = F.aggregate(
-        F.col(f"{secrets}.spans"),
-        F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda acc, s: F.when(s["end"] <= acc["at"], acc).when(
-            s["start"] < acc["at"], F.struct(acc["done"].alias("done"), s["end"].alias("at"))).otherwise(F.struct(
-                F.concat(acc["done"], F.substring(F.col(text), acc["at"] + 1, s["start"] - acc["at"]), F.lit(mask))
-                .alias("done"), s["end"].alias("at"))))
-    rest = F.expr(f"substring(`{text}`, _cut.at + 1)")
-    return docs.withColumn("_cut", pieces).withColumn(
-        text, F.when(F.size(f"{secrets}.spans") > 0, F.concat("_cut.done", rest)).otherwise(F.col(text))).drop("_cut")
+    def make():
+        return lambda rows: pa.array([masked(t.as_py(), s.as_py(), mask) for t, s in zip(
+            rows.field("text"), rows.field("spans"), strict=True)], pa.string())
+
+    spans = F.col(f"{secrets}.spans")
+    # texts without secrets stay in the JVM
+    found = F.when(F.size(spans) > 0, F.struct(F.col(text).alias("text"), spans.alias("spans"))).otherwise(
+        F.struct(F.lit("").alias("text"), F.slice(spans, 1, 0).alias("spans")))
+    return docs.withColumn(text, F.when(F.size(spans) > 0, batch_column(found, make, "string")).otherwise(F.col(text)))
