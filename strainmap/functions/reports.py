@@ -48,8 +48,8 @@ def _gunzip(blobs: pd.Series) -> pd.Series:
             out.append(None)
             continue
         try:
-            out.append(gzip.decompress(b).decode("utf-8", errors="replace"))
-        except (OSError, EOFError, zlib.error):
+            out.append(gzip.decompress(b).decode("utf-8"))
+        except (OSError, EOFError, zlib.error, UnicodeDecodeError):
             out.append(None)
     return pd.Series(out, dtype=object)
 
@@ -169,6 +169,21 @@ def _parse_cuckoo(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"ok": oks, "calls": calls})
 
 
+_INDICATOR_TYPE = T.ArrayType(T.StructType([T.StructField("subtype", T.StringType()),
+                                            T.StructField("result", T.StringType())]))
+
+
+@F.pandas_udf(_INDICATOR_TYPE)
+def _sandbox_indicators(texts: pd.Series) -> pd.Series:
+    out = []
+    for t in texts:
+        ok, doc = cuckoo_events(t)
+        events = [e for e in doc if isinstance(e, dict)] if ok and isinstance(doc, list) else []
+        out.append([{"subtype": e["Subtype"], "result": e["Result"]} for e in events
+                    if isinstance(e.get("Subtype"), str) and e["Subtype"] != "api_call" and isinstance(e.get("Result"), str)])
+    return pd.Series(out, dtype=object)
+
+
 _OBJDUMP_TYPE = T.StructType([T.StructField("ok", T.BooleanType()),
                               T.StructField("blocks", T.ArrayType(T.ArrayType(T.StringType())))])
 
@@ -296,6 +311,11 @@ def parse_cuckoo(text: Column) -> Column:
     return _parse_cuckoo(text)
 
 
+def sandbox_indicators(text: Column) -> Column:
+    """array<struct<subtype, result>>: events of a sandbox report other than api calls; none if it is unreadable."""
+    return _sandbox_indicators(text)
+
+
 def parse_objdump(text: Column) -> Column:
     """struct<ok, blocks>: opcode lists per block, sections in document order."""
     return _parse_objdump(text)

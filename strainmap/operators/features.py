@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strainmap.functions import reports as R
 from strainmap.functions.labels import keeps_for_extraction, parse_labels
+from strainmap.operators.ranking import prefix_bucket, ranks_within
 from strainmap.sources.taxonomy import Taxonomy
 
 FEATURE_COLUMNS = ["sha256", "service_name", "features", "labels", "timestamp", "parse_ok"]
@@ -29,23 +30,22 @@ def extract_features(staged: DataFrame, service: str, as_of: int, vocab: Column
                          F.lit(as_of).cast("long").alias("timestamp"), ok.alias("parse_ok"))
 
 
-def parse_failures(staged: dict[str, DataFrame]) -> DataFrame:
-    """Staged reports (no tag filter) that cannot be read as their service's format."""
+def parse_failures(staged: DataFrame) -> DataFrame:
+    """Staged reports of the feature services (no tag filter) that cannot be read as their service's format."""
     no_vocab = F.create_map().cast("map<string,int>")
-    out = None
-    for service, df in staged.items():
-        parsed = df.select("service_name", "sha256", "results",
-                           R.parse_report(service, F.col("results")).alias("p"))
-        _, ok = R.report_features(service, F.col("p"), no_vocab)
-        bad = parsed.where(~ok).select("service_name", "sha256",
-                                       F.length("results").cast("int").alias("chars"), "results")
-        out = bad if out is None else out.unionByName(bad)
-    return out
-
-
-def unknown_tokens(tokens: DataFrame, vocab: Column) -> DataFrame:
-    """Tokens (one row per occurrence: report_id, sha256, token) absent from a vocabulary."""
-    missing = tokens.where(F.col("token").isNotNull() & ~F.map_contains_key(vocab, F.col("token")))
+    checks = []
+    for service in R.FEATURE_SERVICES:
+        of_service = F.col("service_name") == service
+        # a parser gets null for the reports of other services, which costs it next to nothing
+        staged = staged.withColumn(f"_{service}", R.parse_report(service, F.when(of_service, F.col("results"))))
+        checks.append(F.when(of_service, R.report_features(service, F.col(f"_{service}"), no_vocab)[1]))
+    return staged.where(~F.coalesce(*checks)).select(
+        "service_name", "sha256", F.length("results").cast("int").alias("chars"), "results")
+
+
+def unknown_tokens(tokens: DataFrame, known: DataFrame) -> DataFrame:
+    """Tokens (one row per occurrence: report_id, sha256, token) that the table ``known`` lacks."""
+    missing = tokens.where(F.col("token").isNotNull()).join(known.select("token"), "token", "left_anti")
     return missing.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"),
                                         F.countDistinct("report_id").alias("reports"),
                                         F.countDistinct("sha256").alias("samples"))
@@ -114,6 +114,41 @@ def rich_header_toolchains(staged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         F.countDistinct("sha256").alias("samples"))
 
 
+def vocabulary_lines(tokens: DataFrame, vocab: str) -> DataFrame:
+    """A vocabulary of all tokens (one row per occurrence), with a line number for each in the order of tokens.
+
+    Tokens that are empty or hold a line break cannot be lines and are left out.
+    """
+    counts = (tokens.where((F.col("token") != "") & ~F.col("token").rlike(r"[\n\r]"))
+              .groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("sha256").alias("samples"))
+              .withColumn("vocab", F.lit(vocab)))
+    return ranks_within(counts, ["vocab"], ["token"], prefix_bucket("token")).select(
+        "vocab", F.col("_rank").cast("int").alias("line_no"), "token", "occurrences", "samples")
+
+
+def shared_indicators(staged: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Sandbox events other than api calls that reports of two or more samples hold, with the samples' families."""
+    events = staged.select("sha256", "source_tags", F.explode(R.sandbox_indicators(F.col("results"))).alias("e"))
+    families = F.when(keeps_for_extraction(F.col("source_tags")), _families(parse_labels(F.col("source_tags")), taxonomy))
+    per_sample = events.groupBy("e.subtype", "e.result", "sha256").agg(
+        F.count(F.lit(1)).alias("n"), F.first("source_tags").alias("source_tags"))
+    return per_sample.groupBy("subtype", "result").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("n").alias("occurrences"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort(families))))).alias("families")) \
+        .where(F.col("samples") >= 2)
+
+
+def yara_rule_families(staged_yara: DataFrame, objects: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Per rule and family: samples of the family that the rule hit, and their share of all samples it hit."""
+    hits = (staged_yara.select("sha256", F.explode(R.yara_rules(F.col("results"))).alias("rule"))
+            .where(F.col("rule").isNotNull()).distinct())
+    totals = hits.groupBy("rule").agg(F.count(F.lit(1)).alias("rule_samples"))
+    families = family_rows(objects.select("sha256", "source_tags"), taxonomy).select("sha256", "family")
+    return (hits.join(families, "sha256").groupBy("rule", "family").agg(F.count(F.lit(1)).alias("samples"))
+            .join(totals, "rule")
+            .select("rule", "family", "samples", "rule_samples", (F.col("samples") / F.col("rule_samples")).alias("share")))
+
+
 def yara_rule_hits(staged_yara: DataFrame) -> DataFrame:
     """Per rule name: staged non-empty YARA reports and samples that list it."""
     rules = staged_yara.select("sha256", F.xxhash64("sha256", "results").alias("report_id"),

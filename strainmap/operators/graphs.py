@@ -127,6 +127,22 @@ def node_counts(nodes: DataFrame) -> DataFrame:
     return distinct_nodes(nodes).groupBy("graph_id", "labels").agg(F.count(F.lit(1)).alias("nodes"))
 
 
+def rank_attribute_values(nodes: DataFrame) -> DataFrame:
+    """Values of every node attribute in each graph as text, ranked by how many nodes have them.
+
+    Ties go to the smaller text, null last.  A match distance is written without
+    trailing zeros, and features are joined by ','.
+    """
+    match = F.when(F.col("match").isNotNull(), F.regexp_replace(F.format_string("%.18f", "match"), r"\.?0+$", ""))
+    values = {"name": F.col("name"), "labels": F.col("labels"), "match": match,
+              "features": F.array_join("features", ",", "")}
+    rows = distinct_nodes(nodes).select("graph_id", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), v.alias("value")) for a, v in values.items()])).alias("v"))
+    counts = rows.groupBy("graph_id", "v.attribute", "v.value").agg(F.count(F.lit(1)).alias("nodes"))
+    w = Window.partitionBy("graph_id", "attribute").orderBy(F.desc("nodes"), F.asc_nulls_last("value"))
+    return counts.select("graph_id", "attribute", F.row_number().over(w).alias("rank"), "value", "nodes")
+
+
 def rank_nodes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Nodes of each graph ranked by descending degree, ties by ascending id."""
     deg = node_degree(links, nodes)

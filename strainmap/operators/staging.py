@@ -26,52 +26,47 @@ def _spread(text: DataFrame) -> DataFrame:
     return text.repartition(n, "sha256", "results")
 
 
-def service_index(index: DataFrame, service: str) -> DataFrame:
-    """Distinct samples one service analysed; the name matches exactly."""
-    return index.where(F.col("service_name") == service).select("sha256").distinct()
+def service_index(index: DataFrame, *services: str) -> DataFrame:
+    """Distinct samples that services analysed; their names match exactly."""
+    return index.where(F.col("service_name").isin(*services)).select("sha256", "service_name").distinct()
 
 
-def service_reports(results: DataFrame, service: str) -> DataFrame:
-    """Distinct non-null compressed reports of one service."""
-    return (results.where((F.col("service_name") == service) & F.col("results").isNotNull())
-            .select("sha256", "results").distinct())
+def service_reports(results: DataFrame, *services: str) -> DataFrame:
+    """Distinct non-null compressed reports of some services."""
+    return (results.where(F.col("service_name").isin(*services) & F.col("results").isNotNull())
+            .select("sha256", "service_name", "results").distinct())
 
 
-def stage_service(index: DataFrame, objects: DataFrame, results: DataFrame, service: str) -> DataFrame:
-    """Tagged, decompressed, distinct reports of one service."""
-    tagged = service_index(index, service).join(objects.select("sha256", "source_tags"), "sha256")
-    blobs = service_reports(results, service).join(tagged, "sha256")
-    text = blobs.select("sha256", F.lit(service).alias("service_name"),
-                        gunzip_text(F.col("results")).alias("results"), "source_tags")
+def stage_services(index: DataFrame, objects: DataFrame, results: DataFrame, *services: str) -> DataFrame:
+    """Tagged, decompressed, distinct reports of some services, in one pass over the reports."""
+    tagged = service_index(index, *services).join(objects.select("sha256", "source_tags"), "sha256")
+    blobs = service_reports(results, *services).join(tagged, ["sha256", "service_name"])
+    text = blobs.select("sha256", "service_name", gunzip_text(F.col("results")).alias("results"), "source_tags")
     return _spread(text.where(F.col("results").isNotNull())).distinct()
 
 
 def stage_yara(index: DataFrame, results: DataFrame, service: str = "yara") -> DataFrame:
     """Distinct decompressed YARA reports other than the exact empty report; no tags."""
-    blobs = service_reports(results, service).join(service_index(index, service), "sha256")
-    text = blobs.select("sha256", F.lit(service).alias("service_name"),
-                        gunzip_text(F.col("results")).alias("results"))
+    blobs = service_reports(results, service).join(service_index(index, service), ["sha256", "service_name"])
+    text = blobs.select("sha256", "service_name", gunzip_text(F.col("results")).alias("results"))
     return _spread(text.where(F.col("results").isNotNull() & (F.col("results") != EMPTY_YARA_REPORT))).distinct()
 
 
-def decompressed_reports(results: DataFrame) -> DataFrame:
-    """Every non-null report row as text, with how many identical blob rows it stands for."""
-    blobs = (results.where(F.col("results").isNotNull())
-             .groupBy("service_name", "sha256", "results").agg(F.count(F.lit(1)).alias("copies")))
-    return blobs.select("service_name", "sha256", gunzip_text(F.col("results")).alias("text"), "copies") \
-        .where(F.col("text").isNotNull())
+def undecodable_reports(results: DataFrame, *services: str) -> DataFrame:
+    """Distinct non-null results of some services that are not gzip-compressed text, as they came."""
+    reports = service_reports(results, *services)
+    return reports.withColumn("_text", gunzip_text(F.col("results"))).where(F.col("_text").isNull()).drop("_text")
 
 
 def duplicate_content(results: DataFrame) -> DataFrame:
-    """Report texts shared by two or more samples within a service."""
-    per_sample = (decompressed_reports(results)
-                  .groupBy("service_name", "text", "sha256").agg(F.sum("copies").alias("copies")))
-    per_text = per_sample.groupBy("service_name", "text").agg(
-        F.count(F.lit(1)).alias("samples"), F.sum("copies").alias("rows"),
-        F.min("sha256").alias("first_sha256"))
-    return per_text.where(F.col("samples") >= 2).select(
-        "service_name", F.sha2(F.col("text"), 256).alias("content_sha256"), "samples",
-        F.col("rows").cast("long"), "first_sha256")
+    """Report texts shared by two or more samples within a service; only digests of the texts are shuffled."""
+    digests = results.where(F.col("results").isNotNull()).select(
+        "service_name", "sha256", F.sha2(gunzip_text(F.col("results")).cast("binary"), 256).alias("content_sha256"))
+    per_sample = (digests.where(F.col("content_sha256").isNotNull())
+                  .groupBy("service_name", "content_sha256", "sha256").agg(F.count(F.lit(1)).alias("copies")))
+    return per_sample.groupBy("service_name", "content_sha256").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("copies").cast("long").alias("rows"),
+        F.min("sha256").alias("first_sha256")).where(F.col("samples") >= 2)
 
 
 def service_coverage(index: DataFrame, results: DataFrame, objects: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ The long feature log is append-only; the wide table is derived from it.  For
 each service the latest version is the maximum of ``struct(timestamp,
 features, labels)`` - Spark orders structs field by field and arrays element
 by element with a shorter prefix first and null lowest, which is exactly the
-tie-break rule.  Labels and timestamp come from the maximum of
-``struct(timestamp, service_name, features, labels)`` over the four services.
+tie-break rule.  Labels and timestamp come from the latest of the four services'
+versions, ties to the greatest service name.
 
 Because a maximum is associative, the same per-sample state supports exact
 incremental upserts: merging a new batch into the stored state gives what a
@@ -32,23 +32,29 @@ def _state_column(service: str) -> str:
     return f"_latest_{service.lower()}"
 
 
-def _version(df_cols=("timestamp", "features", "labels")):
-    return F.struct(*[F.col(c) for c in df_cols])
+def _version():
+    return F.struct("timestamp", "features", "labels")
+
+
+def _latest():
+    """The latest version over all services, ties to the greatest service name."""
+    return F.greatest(*[F.when(F.col(_state_column(s)).isNotNull(), F.struct(
+        F.col(_state_column(s))["timestamp"].alias("timestamp"), F.lit(s).alias("service_name"),
+        F.col(_state_column(s))["labels"].alias("labels"))) for s in FEATURE_SERVICES])
 
 
 def wide_state(long_rows: DataFrame) -> DataFrame:
-    """Per sample: the latest version per service and overall, as orderable structs."""
+    """Per sample: the latest version per service, as an orderable struct."""
     rows = long_rows.where(F.col("service_name").isin(*FEATURE_SERVICES))
     aggs = [F.max(F.when(F.col("service_name") == s, _version())).alias(_state_column(s))
             for s in FEATURE_SERVICES]
-    aggs.append(F.max(_version(("timestamp", "service_name", "features", "labels"))).alias("_latest"))
     return rows.groupBy("sha256").agg(*aggs)
 
 
 def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two states; equal to the state of both inputs' rows together."""
-    cols = [_state_column(s) for s in FEATURE_SERVICES] + ["_latest"]
-    return a.unionByName(b).groupBy("sha256").agg(*[F.max(c).alias(c) for c in cols])
+    cols = [_state_column(s) for s in FEATURE_SERVICES]
+    return a.select("sha256", *cols).unionByName(b.select("sha256", *cols)).groupBy("sha256").agg(*[F.max(c).alias(c) for c in cols])
 
 
 def wide_from_state(state: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def wide_from_state(state: DataFrame) -> DataFrame:
         if s == CUCKOO:
             feats = feats.cast("array<int>")
         cols.append(feats.alias(service_column(s)))
-    cols += [F.col("_latest")["labels"].alias("labels"), F.col("_latest")["timestamp"].alias("timestamp")]
+    cols += [_latest()["labels"].alias("labels"), _latest()["timestamp"].alias("timestamp")]
     return state.select(*cols)
 
 
@@ -70,15 +76,9 @@ def merge_wide_features(long_rows: DataFrame) -> DataFrame:
 
 def latest_rows(long_rows: DataFrame) -> DataFrame:
     """Each sample's latest row per feature service: sha256, service_name, features, labels, timestamp."""
-    state = wide_state(long_rows)
-    parts = [state.where(F.col(_state_column(s)).isNotNull()).select(
-        "sha256", F.lit(s).alias("service_name"), F.col(_state_column(s))["features"].alias("features"),
-        F.col(_state_column(s))["labels"].alias("labels"), F.col(_state_column(s))["timestamp"].alias("timestamp"))
-        for s in FEATURE_SERVICES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    latest = (long_rows.where(F.col("service_name").isin(*FEATURE_SERVICES))
+              .groupBy("sha256", "service_name").agg(F.max(_version()).alias("v")))
+    return latest.select("sha256", "service_name", "v.features", "v.labels", "v.timestamp")
 
 
 def label_conflicts(long_rows: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def label_conflicts(long_rows: DataFrame) -> DataFrame:
     variants = F.array_distinct(F.transform(latest, lambda x: x["labels"]))
     return state.select("sha256", F.size(latest).cast("int").alias("services"),
                         F.size(variants).cast("int").alias("label_variants"),
-                        F.col("_latest")["labels"].alias("merged_labels")) \
+                        _latest()["labels"].alias("merged_labels")) \
         .where(F.col("label_variants") >= 2)
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainmap.functions import reports as R
 from strainmap.operators import features as X
+from strainmap.operators import staging as S
 from strainmap.operators import wide as Wd
 from strainmap.plans import staging
 from strainmap.plans.common import (output_path, path_exists, read_latest, run_clock, write_table,
@@ -79,6 +81,28 @@ def extract_richheader_features(spark: SparkSession, root: str, as_of: int | Non
     return extract_service(spark, root, R.RICHHEADER, as_of, warehouse)
 
 
+def rebuild_feature_store(spark: SparkSession, root: str, as_of: int | None = None,
+                          warehouse: str | None = None) -> DataFrame:
+    """Stage and extract the reports of all feature services at once, and start the wide table anew from them.
+
+    Results that cannot be decompressed go to a quarantine table.
+    """
+    as_of = run_clock() if as_of is None else as_of
+    results = tables.read_table(spark, root, tables.SERVICE_RESULTS)
+    write_table(S.undecodable_reports(results, *R.FEATURE_SERVICES), output_path(spark, "quarantine/undecodable", warehouse))
+    staged = write_table(staging.staged_reports(spark, root, *R.FEATURE_SERVICES),
+                         output_path(spark, "staged/feature_services", warehouse))
+    lines = tables.read_table(spark, root, tables.VOCAB_LINES)
+    parts = [X.extract_features(staged.where(F.col("service_name") == s), s, as_of,
+                                vocab.vocabulary_map(lines, _VOCAB_OF[s]) if s in _VOCAB_OF else None)
+             for s in R.FEATURE_SERVICES]
+    rows = write_table(reduce(DataFrame.unionByName, parts),
+                       output_path(spark, f"features/runs/all/as_of={as_of}", warehouse)).drop("parse_ok")
+    rows.write.mode("append").partitionBy("service_name").parquet(output_path(spark, LONG_TABLE, warehouse))
+    state = write_table(Wd.wide_state(rows), output_path(spark, WIDE_STATE, warehouse))
+    return write_table(Wd.wide_from_state(state), output_path(spark, WIDE_TABLE, warehouse))
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, tables.SERVICE_FEATURES)
 

@@ -80,6 +80,11 @@ def rank_graph_nodes(spark: SparkSession, root: str) -> DataFrame:
     return G.rank_nodes(G.graph_links(docs), G.graph_nodes(docs))
 
 
+def rank_graph_attribute_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values of every node attribute, match distances included, ranked by frequency in each graph."""
+    return G.rank_attribute_values(_nodes(spark, root))
+
+
 def graph_exports_summary(spark: SparkSession, root: str) -> DataFrame:
     """Parse status, size and dangling links of each saved graph."""
     return G.exports_summary(_docs(spark, root))

@@ -6,18 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainmap.operators import similarity
 from strainmap.plans.common import load_taxonomy
+from strainmap.plans.model import build_similarity_index
 from strainmap.sources import tables
 
 
-def query_relationships(spark: SparkSession, root: str, k: int = similarity.RELATIONSHIP_K) -> DataFrame:
-    """Each lookup request's query sample plus same-label-set samples among its k nearest."""
+def query_relationships(spark: SparkSession, root: str, k: int = similarity.RELATIONSHIP_K,
+                        index: DataFrame | None = None) -> DataFrame:
+    """Each lookup request's query sample plus same-label-set samples among its k nearest.
+
+    ``index`` is a saved similarity index; by default the table ``embedding_index`` is read.
+    """
     return similarity.query_relationships(
         tables.read_table(spark, root, tables.LOOKUP_REQUESTS),
-        tables.read_table(spark, root, tables.EMBEDDING_INDEX),
+        tables.read_table(spark, root, tables.EMBEDDING_INDEX) if index is None else index,
         tables.read_table(spark, root, tables.OBJECTS),
         load_taxonomy(spark, root), k=k)
 
 
+def answer_lookups_from_built_index(spark: SparkSession, root: str, index_path: str | None = None,
+                                    warehouse: str | None = None) -> DataFrame:
+    """Answer all lookup requests from the index saved at ``index_path``, or from one built and saved first."""
+    index = spark.read.parquet(index_path) if index_path else build_similarity_index(spark, root, warehouse)
+    return query_relationships(spark, root, index=index)
+
+
 def nearest_neighbours(spark: SparkSession, root: str, k: int = similarity.RELATIONSHIP_K) -> DataFrame:
     """The k nearest indexed samples to each requested sample, before any label filter."""
     return similarity.nearest_neighbours(

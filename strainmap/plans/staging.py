@@ -9,18 +9,19 @@ from strainmap.functions import reports as R
 from strainmap.functions.labels import BENIGN_MARK, MALICIOUS_TAG, parse_labels, tag_elements
 from strainmap.operators import features as X
 from strainmap.operators import staging as S
-from strainmap.plans.common import load_taxonomy, output_path, write_table
+from strainmap.plans.common import load_taxonomy, next_version, output_path, run_clock, version_path, write_table
+from strainmap.session import join_path
 from strainmap.sources import tables, vocab
 from strainmap.sources.taxonomy import Taxonomy
 
 
-def staged_reports(spark: SparkSession, root: str, service: str) -> DataFrame:
-    """The staged rows of one service, computed from the input tables (nothing written)."""
+def staged_reports(spark: SparkSession, root: str, *services: str) -> DataFrame:
+    """The staged rows of YARA alone, or of other services, computed from the input tables (nothing written)."""
     idx = tables.read_table(spark, root, tables.SERVICE_INDEX)
     res = tables.read_table(spark, root, tables.SERVICE_RESULTS)
-    if service == R.YARA:
-        return S.stage_yara(idx, res, service)
-    return S.stage_service(idx, tables.read_table(spark, root, tables.OBJECTS), res, service)
+    if services == (R.YARA,):
+        return S.stage_yara(idx, res)
+    return S.stage_services(idx, tables.read_table(spark, root, tables.OBJECTS), res, *services)
 
 
 def stage_reports(spark: SparkSession, root: str, service: str, warehouse: str | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def duplicate_report_content(spark: SparkSession, root: str) -> DataFrame:
 
 def report_parse_failures(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Staged reports that cannot be read as their service's format, written to quarantine."""
-    staged = {s: staged_reports(spark, root, s) for s in R.FEATURE_SERVICES}
+    staged = staged_reports(spark, root, *R.FEATURE_SERVICES)
     bad = write_table(X.parse_failures(staged), output_path(spark, "quarantine/reports", warehouse))
     return bad.select("service_name", "sha256", "chars")
 
@@ -85,13 +86,37 @@ def _vocab_lines(spark: SparkSession, root: str) -> DataFrame:
 def unknown_api_calls(spark: SparkSession, root: str) -> DataFrame:
     """API names in sandbox reports that the API vocabulary lacks: occurrences, reports, samples."""
     occ = X.api_call_occurrences(staged_reports(spark, root, R.CUCKOO))
-    return X.unknown_tokens(occ, vocab.vocabulary_map(_vocab_lines(spark, root), vocab.API_CALLS))
+    return X.unknown_tokens(occ, vocab.known_tokens(_vocab_lines(spark, root), vocab.API_CALLS))
 
 
 def unknown_opcodes(spark: SparkSession, root: str) -> DataFrame:
     """Opcodes in disassembly reports that the opcode vocabulary lacks: occurrences, reports, samples."""
     occ = X.opcode_occurrences(staged_reports(spark, root, R.OBJDUMP))
-    return X.unknown_tokens(occ, vocab.vocabulary_map(_vocab_lines(spark, root), vocab.OPCODES))
+    return X.unknown_tokens(occ, vocab.known_tokens(_vocab_lines(spark, root), vocab.OPCODES))
+
+
+def build_vocabularies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The API-call and opcode vocabularies of all staged reports, also written as text, one token per line."""
+    found = (X.vocabulary_lines(X.api_call_occurrences(staged_reports(spark, root, R.CUCKOO)), vocab.API_CALLS)
+             .unionByName(X.vocabulary_lines(X.opcode_occurrences(staged_reports(spark, root, R.OBJDUMP)), vocab.OPCODES)))
+    path = output_path(spark, "vocabularies", warehouse)
+    lines = write_table(found, join_path(path, "table"))
+    version = next_version(spark, join_path(path, "text"), run_clock())
+    for name in (vocab.API_CALLS, vocab.OPCODES):
+        (lines.where(F.col("vocab") == name).orderBy("line_no").select("token")
+         .write.text(join_path(version_path(join_path(path, "text"), version), f"{name}.txt")))
+    return lines
+
+
+def shared_sandbox_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Files, registry keys and endpoints that the sandbox runs of two or more samples share, with their families."""
+    return X.shared_indicators(staged_reports(spark, root, R.CUCKOO), load_taxonomy(spark, root))
+
+
+def yara_rule_families(spark: SparkSession, root: str) -> DataFrame:
+    """Malware families that each YARA rule matches, and their share of the rule's samples."""
+    return X.yara_rule_families(staged_reports(spark, root, R.YARA), tables.read_table(spark, root, tables.OBJECTS),
+                                load_taxonomy(spark, root))
 
 
 def yara_rule_hits(spark: SparkSession, root: str) -> DataFrame:

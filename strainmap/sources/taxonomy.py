@@ -1,8 +1,8 @@
 """The label taxonomy: family and category ids and names.
 
-The taxonomy is a small dimension table (one row per label).  It is read once,
-checked against a size bound, and turned into literal lookup maps so that label
-encoding runs as plain column expressions on every row.
+The taxonomy is a small dimension table (one row per label).  It is read once
+and turned into literal lookup maps, so that label encoding runs as plain column
+expressions on every row.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 NUM_LABELS = 29
 NO_CATEGORY = 29
 
-#: Upper bound on taxonomy rows that may be turned into literal maps.
-MAX_TAXONOMY_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Taxonomy:
@@ -28,10 +25,7 @@ class Taxonomy:
 
     @classmethod
     def from_frame(cls, taxonomy: DataFrame) -> Taxonomy:
-        rows = taxonomy.select("label_id", "label_name", "kind", "category_id").limit(
-            MAX_TAXONOMY_ROWS + 1).collect()
-        if len(rows) > MAX_TAXONOMY_ROWS:
-            raise ValueError(f"label taxonomy has more than {MAX_TAXONOMY_ROWS} rows")
+        rows = taxonomy.select("label_id", "label_name", "kind", "category_id").collect()
         names = {int(r.label_id): r.label_name for r in rows}
         families = {r.label_name: int(r.label_id) for r in rows if r.kind == "family"}
         category_of = {int(r.label_id): (None if r.category_id is None else int(r.category_id))

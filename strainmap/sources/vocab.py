@@ -15,8 +15,6 @@ API_CALLS = "api_calls"
 OPCODES = "opcodes"
 #: Id offset per vocabulary: API-call id 0 is reserved for padding.
 ID_OFFSET = {API_CALLS: 1, OPCODES: 0}
-#: Largest vocabulary turned into a literal lookup map.
-MAX_LITERAL_VOCABULARY = 100_000
 
 
 def read_vocabulary_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,13 +42,14 @@ def vocabulary_table(lines: DataFrame) -> DataFrame:
                     F.col("repeats").cast("int")))
 
 
+def known_tokens(lines: DataFrame, vocab: str) -> DataFrame:
+    """``token, token_id`` of one vocabulary; empty tokens never match."""
+    return vocabulary_table(lines.where(F.col("vocab") == vocab)).where(F.col("token") != "").select("token", "token_id")
+
+
 def vocabulary_map(lines: DataFrame, vocab: str) -> Column:
-    """Literal map token -> id for one vocabulary; empty tokens never match."""
-    rows = (vocabulary_table(lines.where(F.col("vocab") == vocab))
-            .where(F.col("token") != "").select("token", "token_id")
-            .limit(MAX_LITERAL_VOCABULARY + 1).collect())
-    if len(rows) > MAX_LITERAL_VOCABULARY:
-        raise ValueError(f"vocabulary {vocab!r} exceeds {MAX_LITERAL_VOCABULARY} tokens")
+    """Literal map token -> id for one vocabulary, which a model's fixed inputs keep small."""
+    rows = known_tokens(lines, vocab).collect()
     if not rows:
         return F.create_map().cast("map<string,int>")
     items = []
