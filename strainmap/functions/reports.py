@@ -361,12 +361,13 @@ def zeros(width: int) -> Column:
 
 
 def cuckoo_features(parsed: Column, vocab: Column, width: int = FEATURE_WIDTHS[CUCKOO]) -> Column:
-    ids = api_call_ids(parsed["calls"], vocab).cast("array<double>")
+    ids = api_call_ids(F.slice(parsed["calls"], 1, width), vocab).cast("array<double>")
     return F.when(parsed["ok"], pad_to_width(ids, width, 0.0)).otherwise(zeros(width))
 
 
 def objdump_features(parsed: Column, vocab: Column, width: int = FEATURE_WIDTHS[OBJDUMP]) -> Column:
-    ids = opcode_ids(parsed["blocks"], vocab).cast("array<double>")
+    blocks = F.transform(parsed["blocks"], lambda b: F.slice(b, 1, width))
+    ids = opcode_ids(blocks, vocab).cast("array<double>")
     return F.when(parsed["ok"], pad_to_width(ids, width, 0.0)).otherwise(zeros(width))
 
 

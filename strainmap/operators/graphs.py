@@ -157,10 +157,14 @@ def exports_summary(docs: DataFrame) -> DataFrame:
     ids = F.transform(F.col("g.nodes"), lambda n: n["id"])
     links = F.when(F.col("has_links"), F.col("g.links")).otherwise(F.array())
 
-    def known(v):
-        return F.coalesce(F.array_contains(ids, v), F.lit(False))
+    # few endpoints name no node, so links are compared with those instead of with every node
+    ends = F.concat(F.transform(links, lambda l: l["source"]), F.transform(links, lambda l: l["target"]))
+    missing = F.array_except(ends, ids)
 
-    dangling = F.size(F.filter(links, lambda l: ~known(l["source"]) | ~known(l["target"])))
+    def unknown(v):
+        return v.isNull() | F.coalesce(F.array_contains(missing, v), F.lit(False))
+
+    dangling = F.size(F.filter(links, lambda l: unknown(l["source"]) | unknown(l["target"])))
     ok = F.col("has_nodes")
     return parsed.select(
         "graph_id", ok.alias("parse_ok"),

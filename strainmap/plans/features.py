@@ -40,6 +40,13 @@ def upsert_wide(spark: SparkSession, new_rows: DataFrame, warehouse: str | None
     return write_version(Wd.wide_from_state(stored), output_path(spark, WIDE_TABLE, warehouse), v)
 
 
+def append_long(spark: SparkSession, rows: DataFrame, run: str, warehouse: str | None = None) -> None:
+    """Append the feature rows of one run to the long table; a run that is already there adds nothing."""
+    path = join_path(output_path(spark, LONG_TABLE, warehouse), f"run={run}")
+    if not path_exists(spark, join_path(path, "_SUCCESS")):
+        rows.write.mode("append").partitionBy("service_name").parquet(path)
+
+
 def extract_service(spark: SparkSession, root: str, service: str, as_of: int | None = None,
                     warehouse: str | None = None) -> DataFrame:
     """Stage, extract, append to the long table and upsert the wide table for one service."""
@@ -51,8 +58,7 @@ def extract_service(spark: SparkSession, root: str, service: str, as_of: int | N
     rows = X.extract_features(staged, service, as_of, vmap)
     run_path = output_path(spark, f"features/runs/{service}/as_of={as_of}", warehouse)
     written = write_table(rows, run_path)
-    long_path = output_path(spark, LONG_TABLE, warehouse)
-    written.drop("parse_ok").write.mode("append").partitionBy("service_name").parquet(long_path)
+    append_long(spark, written.drop("parse_ok"), f"{service}-{as_of}", warehouse)
     upsert_wide(spark, written.drop("parse_ok"), warehouse)
     return written.select(*X.FEATURE_COLUMNS)
 
@@ -98,7 +104,7 @@ def rebuild_feature_store(spark: SparkSession, root: str, as_of: int | None = No
              for s in R.FEATURE_SERVICES]
     rows = write_table(reduce(DataFrame.unionByName, parts),
                        output_path(spark, f"features/runs/all/as_of={as_of}", warehouse)).drop("parse_ok")
-    rows.write.mode("append").partitionBy("service_name").parquet(output_path(spark, LONG_TABLE, warehouse))
+    append_long(spark, rows, f"all-{as_of}", warehouse)
     state = write_table(Wd.wide_state(rows), output_path(spark, WIDE_STATE, warehouse))
     return write_table(Wd.wide_from_state(state), output_path(spark, WIDE_TABLE, warehouse))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strainmap.operators import approx_knn, graphs, staging, wide
 from strainmap.operators import features as X
+from strainmap.plans.features import LONG_TABLE, append_long
 from strainmap.sources.taxonomy import Taxonomy
 
 TAXONOMY = Taxonomy(names={0: "fam", 1: "other"}, family_ids={"fam": 0, "other": 1}, category_of={0: None, 1: None})
@@ -84,6 +85,13 @@ def test_latest_labels_come_from_the_newest_row_of_any_service(spark):
     assert wide.wide_from_state(halves).first() == row
 
 
+def test_a_run_enters_the_long_table_once(spark, scratch):
+    rows = spark.createDataFrame([("a", "peinfo", [1.0])], "sha256 string, service_name string, features array<double>")
+    for run in ("x", "x", "y"):
+        append_long(spark, rows, run, scratch)
+    assert spark.read.parquet(scratch + "/" + LONG_TABLE).groupBy("run").count().orderBy("run").collect() == [("x", 1), ("y", 1)]
+
+
 def test_neighbours_across_a_cut_are_found(spark):
     index = spark.range(300).select(F.format_string("%03d", "id").alias("sha256"),
                                     F.array(F.col("id").cast("double"), F.lit(0.0)).alias("embedding"))
