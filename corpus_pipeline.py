@@ -30,9 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    repeated = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return simhash.one_of_each_group(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -130,22 +130,42 @@ def links(prints: DataFrame, distance: int, largest_group: int) -> DataFrame:
     return found.unionByName(reached)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, largest_group: int = 512) -> DataFrame:
-    """``doc_id, fp, component_id`` of every row of ``docs``: its fingerprint and the smallest id in its group.
-
-    Documents are in one group if a chain of fingerprints leads from one to the other,
-    each at most ``distance`` bits from the next; equal texts always are.  Null and empty
-    texts have fingerprint 0.  Rows with a null ``doc_id`` take part, and a group of
-    such rows alone has a null ``component_id``.  Other columns are not read.
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, largest_group: int = 512,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, fp, component_id, component`` and the columns ``carry`` of every row of ``docs``.
+
+    ``fp`` is the fingerprint, ``component_id`` the smallest id in the row's group and
+    ``component`` the group's smallest fingerprint.  Documents are in one group if a chain
+    of fingerprints leads from one to the other, each at most ``distance`` bits from the
+    next; equal texts always are.  Null and empty texts have fingerprint 0.  Rows with a
+    null ``doc_id`` take part, and a group of such rows alone has a null ``component_id``.
+    Repeated rows come back as often as they are given.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    printed = docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fp")).checkpoint()
+    printed = docs.select("doc_id", *carry, fingerprints(F.col("text"), shingle).alias("fp")).checkpoint()
     prints = printed.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
-    names = prints.select("fp", F.coalesce("first", F.lit(2**63 - 1)).alias("id"))
-    edges = (links(prints, distance, largest_group)
-             .join(names.select(F.col("fp").alias("a"), F.col("id").alias("src")), "a")
-             .join(names.select(F.col("fp").alias("b"), F.col("id").alias("dst")), "b").select("src", "dst"))
-    groups = connect(edges)
-    return (printed.join(prints.join(groups, F.col("first") == F.col("node"), "left")
-                         .select("fp", F.coalesce("component", "first").alias("component_id")), "fp")
-            .select("doc_id", "fp", "component_id"))
+    joined = connect(links(prints, distance, largest_group).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    grouped = (prints.join(joined.withColumnRenamed("node", "fp"), "fp", "left")
+               .select("fp", "first", F.coalesce("component", "fp").alias("component")).checkpoint())
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    return (printed.join(grouped.join(smallest, "component").select("fp", "component_id", "component"), "fp")
+            .select("doc_id", "fp", "component_id", "component", *carry))
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest ``doc_id`` stays.
+
+    Rows that share this id are told apart by their text's digest, and of rows that share
+    both, any one stays.  A null id comes after all others.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_digest")
+    keyed = docs.withColumn("_digest", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    rows = near_duplicates(keyed, shingle, distance, carry=("_digest",)).groupBy("component", row.alias("row")).agg(
+        F.count(F.lit(1)).alias("n")).checkpoint()
+    first = rows.groupBy("component").agg(F.min("row").alias("first"))
+    others = rows.join(first, "component").where((F.col("row") != F.col("first")) | (F.col("n") > 1)).select(
+        F.col("row.doc_id").alias("_id"), F.col("row._digest").alias("_text"), (F.col("row") == F.col("first")).alias("_stays"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_text"))
+    single = keyed.join(others, same, "left_anti")
+    repeated = keyed.join(others.where("_stays"), same, "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return single.unionByName(repeated).select(*docs.columns)
