@@ -45,21 +45,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers ``n`` of the folders ``<name>=<n>`` under ``path``, ascending."""
+    if not path_exists(spark, path):
+        return []
+    fs, jpath = _filesystem(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(int(n[len(name) + 1:]) for n in names if n.startswith(f"{name}="))
+
+
 def versions(spark: SparkSession, path: str, complete_only: bool = True) -> list[int]:
     """Versions stored under ``path`` as ``version=<n>`` folders, ascending.
 
     A version is complete once its write finished (its ``_SUCCESS`` marker exists).
     """
-    if not path_exists(spark, path):
-        return []
-    fs, jpath = _filesystem(spark, path)
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if not complete_only or path_exists(spark, join_path(path, name, "_SUCCESS")):
-                out.append(int(name[len("version="):]))
-    return sorted(out)
+    return [v for v in numbered_folders(spark, path, "version")
+            if not complete_only or path_exists(spark, join_path(version_path(path, v), "_SUCCESS"))]
 
 
 def version_path(path: str, version: int) -> str:

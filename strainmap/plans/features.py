@@ -12,10 +12,9 @@ from strainmap.functions import reports as R
 from strainmap.operators import features as X
 from strainmap.operators import staging as S
 from strainmap.operators import wide as Wd
-from strainmap.plans import staging
-from strainmap.plans.common import (output_path, path_exists, read_latest, run_clock, write_table,
-                                    next_version, write_version)
-from strainmap.session import join_path
+from strainmap.plans import buckets, staging
+from strainmap.plans.common import next_version, output_path, path_exists, run_clock, write_table, write_version
+from strainmap.session import ensure_checkpoint_dir, join_path
 from strainmap.sources import tables, vocab
 
 LONG_TABLE = "features/long"
@@ -28,16 +27,21 @@ CHECKPOINTS = "features/delivery_checkpoints"
 _VOCAB_OF = {R.CUCKOO: vocab.API_CALLS, R.OBJDUMP: vocab.OPCODES}
 
 
-def upsert_wide(spark: SparkSession, new_rows: DataFrame, warehouse: str | None = None,
-                version: int | None = None) -> DataFrame:
-    """Merge new long rows into the stored wide state and publish the next wide version."""
-    state_path = output_path(spark, WIDE_STATE, warehouse)
-    new_state = Wd.wide_state(new_rows)
-    latest = read_latest(spark, state_path)
-    merged = new_state if latest is None else Wd.merge_states(latest[1], new_state)
-    v = next_version(spark, state_path, version or run_clock())
-    stored = write_version(merged, state_path, v)
-    return write_version(Wd.wide_from_state(stored), output_path(spark, WIDE_TABLE, warehouse), v)
+def upsert_wide(spark: SparkSession, new_rows: DataFrame, state_path: str, wide_path: str | None = None) -> None:
+    """Merge new long rows into the stored wide state, and publish the same buckets of the wide table.
+
+    Only buckets that hold a sample of ``new_rows`` are read and written.  Merging the
+    same rows again changes nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    state = Wd.wide_state(new_rows).checkpoint()
+    touched = {r[0] for r in state.select(buckets.bucket_of("sha256")).distinct().collect()}
+    if not touched:
+        return
+    stored = buckets.read_buckets(spark, state_path, touched)
+    buckets.write_buckets(state if stored is None else Wd.merge_states(stored, state), state_path, "sha256")
+    if wide_path:
+        buckets.write_buckets(Wd.wide_from_state(buckets.read_buckets(spark, state_path, touched)), wide_path, "sha256")
 
 
 def append_long(spark: SparkSession, rows: DataFrame, run: str, warehouse: str | None = None) -> None:
@@ -59,7 +63,8 @@ def extract_service(spark: SparkSession, root: str, service: str, as_of: int | N
     run_path = output_path(spark, f"features/runs/{service}/as_of={as_of}", warehouse)
     written = write_table(rows, run_path)
     append_long(spark, written.drop("parse_ok"), f"{service}-{as_of}", warehouse)
-    upsert_wide(spark, written.drop("parse_ok"), warehouse)
+    upsert_wide(spark, written.drop("parse_ok"), output_path(spark, WIDE_STATE, warehouse),
+                output_path(spark, WIDE_TABLE, warehouse))
     return written.select(*X.FEATURE_COLUMNS)
 
 
@@ -105,8 +110,13 @@ def rebuild_feature_store(spark: SparkSession, root: str, as_of: int | None = No
     rows = write_table(reduce(DataFrame.unionByName, parts),
                        output_path(spark, f"features/runs/all/as_of={as_of}", warehouse)).drop("parse_ok")
     append_long(spark, rows, f"all-{as_of}", warehouse)
-    state = write_table(Wd.wide_state(rows), output_path(spark, WIDE_STATE, warehouse))
-    return write_table(Wd.wide_from_state(state), output_path(spark, WIDE_TABLE, warehouse))
+    state_path, wide_path = output_path(spark, WIDE_STATE, warehouse), output_path(spark, WIDE_TABLE, warehouse)
+    buckets.write_buckets(Wd.wide_state(rows), state_path, "sha256", rebuild=True)
+    state = buckets.read_buckets(spark, state_path)
+    if state is None:
+        return Wd.merge_wide_features(rows)
+    buckets.write_buckets(Wd.wide_from_state(state), wide_path, "sha256", rebuild=True)
+    return buckets.read_buckets(spark, wide_path)
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
