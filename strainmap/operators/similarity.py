@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strainmap.functions.labels import label_set
 from strainmap.functions.metadata import indicator_values, metadata_columns, metadata_map
-from strainmap.operators.knn import knn_join
+from strainmap.operators.knn import Cells, knn_join
 from strainmap.sources.taxonomy import NUM_LABELS, Taxonomy, label_names
 
 #: Neighbours fetched per relationship request, before the label filter.
@@ -22,14 +22,15 @@ RELATIONSHIP_K = 500
 EMBEDDING_DIM = NUM_LABELS
 
 
-def request_queries(requests: DataFrame, index: DataFrame) -> DataFrame:
+def request_queries(requests: DataFrame, index: DataFrame | Cells) -> DataFrame:
     """Requests matched exactly (no trimming or case folding) to their index row."""
-    idx = index.select(F.col("sha256").alias("q_sha256"), F.col("embedding").alias("q_embedding"),
+    rows = index.rows if isinstance(index, Cells) else index
+    idx = rows.select(F.col("sha256").alias("q_sha256"), F.col("embedding").alias("q_embedding"),
                        F.col("labels").alias("q_labels"))
     return requests.join(idx, requests["sha256"] == idx["q_sha256"], "inner").drop("sha256")
 
 
-def nearest_neighbours(requests: DataFrame, index: DataFrame, k: int = RELATIONSHIP_K,
+def nearest_neighbours(requests: DataFrame, index: DataFrame | Cells, k: int = RELATIONSHIP_K,
                        dim: int = EMBEDDING_DIM) -> DataFrame:
     """The k nearest index rows per request, query row first at rank 1."""
     q = request_queries(requests.select("request_id", "sha256"), index)
@@ -56,7 +57,7 @@ def lookup_metadata(requests: DataFrame, objects: DataFrame) -> DataFrame:
                          indicator_values(F.col("indicators"), F.col("_meta"), valid).alias("features"))
 
 
-def query_relationships(requests: DataFrame, index: DataFrame, objects: DataFrame,
+def query_relationships(requests: DataFrame, index: DataFrame | Cells, objects: DataFrame,
                         taxonomy: Taxonomy, k: int = RELATIONSHIP_K,
                         dim: int = EMBEDDING_DIM) -> DataFrame:
     """Per request: the query row at distance 0, then same-label-set rows of its k nearest."""

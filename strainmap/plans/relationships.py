@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strainmap.operators import similarity
+from strainmap.operators.knn import Cells
 from strainmap.plans.common import load_taxonomy
-from strainmap.plans.model import build_similarity_index
+from strainmap.plans.model import build_similarity_index, stored_cells
 from strainmap.sources import tables
 
 
 def query_relationships(spark: SparkSession, root: str, k: int = similarity.RELATIONSHIP_K,
-                        index: DataFrame | None = None) -> DataFrame:
+                        index: DataFrame | Cells | None = None) -> DataFrame:
     """Each lookup request's query sample plus same-label-set samples among its k nearest.
 
     ``index`` is a saved similarity index; by default the table ``embedding_index`` is read.
@@ -25,9 +26,18 @@ def query_relationships(spark: SparkSession, root: str, k: int = similarity.RELA
 
 def answer_lookups_from_built_index(spark: SparkSession, root: str, index_path: str | None = None,
                                     warehouse: str | None = None) -> DataFrame:
-    """Answer all lookup requests from the index saved at ``index_path``, or from one built and saved first."""
-    index = spark.read.parquet(index_path) if index_path else build_similarity_index(spark, root, warehouse)
-    return query_relationships(spark, root, index=index)
+    """Answer all lookup requests from an index that this library built.
+
+    ``index_path`` names the table of one index version.  By default the newest index of
+    the warehouse answers, by its stored search cells; if there is none, one is built first.
+    """
+    if index_path:
+        return query_relationships(spark, root, index=spark.read.parquet(index_path))
+    cells = stored_cells(spark, warehouse)
+    if cells is None:
+        build_similarity_index(spark, root, warehouse)
+        cells = stored_cells(spark, warehouse)
+    return query_relationships(spark, root, index=cells)
 
 
 def nearest_neighbours(spark: SparkSession, root: str, k: int = similarity.RELATIONSHIP_K) -> DataFrame:

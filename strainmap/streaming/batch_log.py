@@ -44,11 +44,5 @@ class BatchLog:
         commits = self.committed()
         if commits is None or not path_exists(self.spark, self.data):
             return None
-        rows = self.spark.read.parquet(self.data).join(F.broadcast(commits), ["_batch", "_attempt"], "left_semi")
+        rows = self.spark.read.parquet(self.data).join(commits, ["_batch", "_attempt"], "left_semi")
         return rows.drop("_attempt") if keep_batch else rows.drop("_batch", "_attempt")
-
-    def latest_batch_before(self, batch_id: int) -> int | None:
-        commits = self.committed()
-        if commits is None:
-            return None
-        return commits.where(F.col("_batch") < batch_id).agg(F.max("_batch")).first()[0]

@@ -1,7 +1,12 @@
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
+from strainmap.operators import knn, similarity
 from strainmap.plans import query_sql
 from strainmap.plans import relationships as R
+from strainmap.sources.tables import read_table
 
 from conftest import sf_dir
 from oracle import assert_matches
@@ -22,3 +27,23 @@ def test_nearest_neighbours_matches_sql(spark, sf):
 def test_lookup_metadata_matches_sql(spark):
     assert_matches(R.lookup_metadata(spark, sf_dir("sf0.01")), query_sql("lookup_metadata"),
                    sf_dir("sf0.01"))
+
+
+def test_stored_cells_answer_like_the_plain_index_and_only_near_ones_are_read(spark, scratch):
+    # made-up vectors: ten far groups on a line
+    index = spark.range(1000).selectExpr("cast(id as string) sha256",
+                                         "array(double(1000 * (id % 10)), double(id) / 1000) embedding", "array(1) labels")
+    knn.write_cells(knn.build_cells(index, 2, 20), scratch + "/cells")
+    cells = knn.read_cells(spark, scratch + "/cells", index.schema)
+    requests = spark.createDataFrame([(1, "7"), (2, "17"), (3, "absent")], "request_id long, sha256 string")
+    got = similarity.nearest_neighbours(requests, cells, k=5, dim=2)
+    want = similarity.nearest_neighbours(requests, index, k=5, dim=2)
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 10
+    own = [i for i, p in enumerate(cells.pivots) if p[0] == 7000]  # cells of other groups aren't needed
+    knn.write_cells(replace(cells, rows=cells.rows.where(F.col("cell").isin(own))), scratch + "/own")
+    queries = index.where("sha256 = '7'").selectExpr("1L request_id", "sha256 q_sha256", "embedding q_embedding")
+    near = knn.knn_join(queries, knn.read_cells(spark, scratch + "/own", index.schema), 5, query_keys=["request_id"], dim=2)
+    assert [r.sha256 for r in near.orderBy("rank").collect()] == [r.sha256 for r in want.where("request_id = 1").orderBy("rank").collect()]
+    none = knn.build_cells(index.where("false"), 2, 20)
+    knn.write_cells(none, scratch + "/none")
+    assert similarity.nearest_neighbours(requests, knn.read_cells(spark, scratch + "/none", index.schema), dim=2).count() == 0
