@@ -97,3 +97,34 @@ def test_neighbours_across_a_cut_are_found(spark):
                                     F.array(F.col("id").cast("double"), F.lit(0.0)).alias("embedding"))
     got = approx_knn.approx_knn(index, 3, dim=2, tables=1, window=4, rows_per_partition=50)
     assert got.count() == 900 and got.agg(F.max("distance")).first()[0] == 2.0
+
+
+def pe_report(stamp, *entropies):
+    """A PE report with one .text section for each entropy."""
+    return json.dumps({"HEADERS": {"FILE_HEADER": {"TimeDateStamp": {"Value": stamp}}},
+                       "Sections": [{"Name": {"Value": ".text\\x00\\x00\\x00"}, "entrophy": e} for e in entropies]})
+
+
+def test_build_stamps_and_entropy_per_family(spark):
+    reports = staged(spark, "peinfo", [("a", pe_report("0x0 [none]", 9.0, 2.0)), ("b", pe_report("0x64 [1970]", 4.0)),
+                                       ("c", pe_report("0x64 [1970]", 8.0)), ("d", pe_report("bad")), ("d", "broken")])
+    objects = spark.createDataFrame([("a", 50), ("b", 50)], "sha256 string, s long").select(
+        "sha256", F.timestamp_seconds("s").alias("first_seen"))
+    stamps = sorted(tuple(r) for r in X.pe_compile_times(reports, objects, TAXONOMY).collect())
+    assert stamps == [("fam", 2, 2, 0, 100, 1, 1), ("other", 1, 1, 100, 100, 0, 1)]
+    entropy = sorted(tuple(r) for r in X.section_entropy(reports, TAXONOMY).collect())
+    assert entropy == [("fam", ".text", 2, 3.0, 4.0), ("other", ".text", 1, 4.0, 4.0)]
+
+
+def test_toolchains_count_entries_per_family(spark):
+    ids = [{"mcv": 1, "pid": 7, "cnt": 5}, {"mcv": 2, "pid": 7, "cnt": 1}, {"mcv": 1, "pid": 8, "cnt": 2}]
+    got = X.rich_header_toolchains(staged(spark, "richheader", [
+        ("a", json.dumps({"cmpids": ids})), ("b", json.dumps({"cmpids": ids[:1]})), ("d", "{}"), ("d", "broken")]), TAXONOMY)
+    assert sorted(tuple(r) for r in got.collect()) == [("fam", 7, 3, 11, 2), ("fam", 8, 1, 2, 1), ("other", 7, 1, 5, 1)]
+
+
+def test_daily_samples_count_each_sample_once(spark):
+    rows = spark.createDataFrame([("a", 10, ["fam", "fam"]), ("a", 20, ["fam"]), ("b", 10, ["fam"]), ("a", 86_400, ["fam"]), ("c", 10, None)],
+                                 "sha256 string, timestamp long, labels array<string>")
+    got = wide.samples_per_label_day(rows).orderBy("day").collect()
+    assert [(r.label, str(r.day)[:10], r.approx_samples) for r in got] == [("fam", "1970-01-01", 2.0), ("fam", "1970-01-02", 1.0)]
