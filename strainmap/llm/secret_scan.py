@@ -12,12 +12,13 @@ as archives that unpack to themselves.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,16 @@ PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
 PERCENT_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Characters of a decoded layer above which it isn't scanned but reported as ``oversize``.
-LARGEST_LAYER = 64 << 20
+#: Base64 that may go on over several lines, of which the first may be short.
+BLOCK = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]++[ \t]*+\r?\n[ \t]*+)?[A-Za-z0-9+/_-]{16,}+"
+                   r"(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
+#: How gzip, bzip2, xz and zlib blobs start in base64, and how many characters tell whether one can be read.
+PACKED, PROBE = re.compile("H4sI|Qlpo|/Td6WFoA|eAE|eF4|eJw|eNo"), 4096
+#: Bytes of decompressed content that are read at once, scanned at once, and scanned twice where two pieces meet.
+CHUNK, PIECE, OVERLAP = 1 << 20, 8 << 20, 1 << 16
+#: Bytes that encoded layers consist of, and the longest run of them that is kept in one piece; a longer one is
+#: scanned in pieces too, and also reported as ``oversize``, as a compressed blob in it can't be read to its end.
+ENCODED, LONGEST_RUN = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n\t", 64 << 20
 
 Span = tuple[int, int, str]
 
@@ -52,10 +61,13 @@ def base_spans(text: str) -> list[Span]:
 
 
 class Layer:
-    """A decoded text; character i came from ``starts[i]`` to ``ends[i]`` of the original."""
+    """A decoded text; character i came from ``starts[i]`` to ``ends[i]`` of the original.
 
-    def __init__(self, text: str, starts: np.ndarray, ends: np.ndarray):
-        self.text, self.starts, self.ends = text, starts, ends
+    A ``loose`` one may be only a part of what was encoded, with other characters around it.
+    """
+
+    def __init__(self, text: str, starts: np.ndarray, ends: np.ndarray, loose: bool = False):
+        self.text, self.starts, self.ends, self.loose = text, starts, ends, loose
 
     def source(self, start: int, end: int) -> tuple[int, int]:
         return int(self.starts[start:end].min()), int(self.ends[start:end].max())
@@ -76,7 +88,7 @@ def unescaped(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     if not parts:
         return None
     return Layer("".join(parts) + layer.text[at:], np.concatenate([*starts, layer.starts[at:]]),
-                 np.concatenate([*ends, layer.ends[at:]]))
+                 np.concatenate([*ends, layer.ends[at:]]), layer.loose)
 
 
 def percent_decoded(run: str) -> str:
@@ -88,76 +100,185 @@ def unicode_decoded(escape: str) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def unpacked(blob: bytes) -> bytes | None:
-    """Content of a gzip, zlib, bzip2 or xz blob, cut one byte above :data:`LARGEST_LAYER`; None for other bytes."""
+def unpacker(head: bytes):
+    """A decompressor for what starts with these bytes, or None if that isn't gzip, zlib, bzip2 or xz."""
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and int.from_bytes(head[:2]) % 31 == 0:
+        return zlib.decompressobj(47)
+    if head[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if head[:6] == b"\xfd7zXZ\0" else None
+
+
+def inflated(chunks: Iterable[bytes], unread: list[int] | None = None) -> Iterator[bytes]:
+    """Content of all members of a compressed stream, as far as it can be read, in chunks of bounded size.
+
+    ``unread`` receives the number of bytes that follow the last member.
+    """
+    rest, machine = b"", None
     try:
-        if blob[:2] == b"\x1f\x8b" or blob[:1] == b"\x78" and int.from_bytes(blob[:2]) % 31 == 0:
-            return zlib.decompressobj(47).decompress(blob, LARGEST_LAYER + 1)
-        if blob[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(blob, LARGEST_LAYER + 1)
-        if blob[:6] == b"\xfd7zXZ\0":
-            return lzma.LZMADecompressor().decompress(blob, LARGEST_LAYER + 1)
+        for chunk in chunks:
+            rest += chunk
+            while rest:
+                if machine is None:
+                    member = rest.lstrip(b"\0")  # members may be padded
+                    if (machine := unpacker(member)) is None:
+                        if len(member) < 6:  # its first bytes may come with the next chunk
+                            break
+                        return
+                    rest = member
+                while True:
+                    out = machine.decompress(rest, CHUNK)
+                    rest = machine.unused_data if machine.eof else getattr(machine, "unconsumed_tail", b"")
+                    if out:
+                        yield out
+                    if machine.eof or len(out) < CHUNK and not rest:
+                        break
+                if machine.eof:
+                    machine = None
+                    return
     except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        pass
-    return None
+        rest = b""
+    finally:
+        if unread is not None:
+            unread.append(len(rest) if machine is None else 0)
+
+
+def innermost(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of a stream that may be compressed several times; one that holds itself is left as it is."""
+    seen = set()
+    while (head := next(chunks, None)) is not None:
+        chunks, mark = chain([head], chunks), sha256(head).digest()
+        if mark in seen or next(inflated([head]), None) is None:
+            return chunks
+        seen.add(mark)
+        chunks = inflated(chunks)
+    return iter(())
 
 
-def from_base64(run: str) -> str | bytes | None:
-    """Text in a base64 run, or the blob if it is compressed; None for what only looks like base64."""
-    core = run.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    if len(core) % 4 == 1:
-        return None
-    try:
-        blob = base64.b64decode(core + "=" * (-len(core) % 4), validate=True)
-    except binascii.Error:
+def pieces(chunks: Iterator[bytes]) -> Iterator[tuple[str, bool]]:
+    """Overlapping texts of bounded size that cover a stream, and whether an encoded run was cut at the end of one.
+
+    A run that may be an encoded layer moves to the next piece whole, unless it is longer than :data:`LONGEST_RUN`.
+    """
+    held = b""
+    for chunk in chunks:
+        held += chunk
+        if len(held) < PIECE:
+            continue
+        run = len(held.rstrip(ENCODED))
+        cut = len(held) - run > LONGEST_RUN
+        if cut or run > OVERLAP:
+            yield held[:len(held) if cut else run].decode("utf-8", "replace"), cut
+            held = held[(len(held) if cut else run) - OVERLAP:]
+    yield held.decode("utf-8", "replace"), False
+
+
+def packed_kinds(blob: bytes, outer: frozenset[bytes]) -> tuple[set[str], int] | None:
+    """Kinds of secrets in a compressed blob and the length of its members; None for other bytes."""
+    unread: list[int] = []
+    content = inflated([blob], unread)
+    if (head := next(content, None)) is None:
         return None
-    if (content := unpacked(blob)) is not None:
-        return content
-    try:
-        text = blob.decode()
-    except UnicodeDecodeError:
+    kinds = set()
+    for text, cut in pieces(innermost(chain([head], content))):
+        if (mark := sha256(text.encode("utf-8", "replace")).digest()) not in outer:
+            kinds |= {kind for _, _, kind in all_spans(text, base_spans(text), outer | {mark})}
+        if cut:
+            kinds.add("oversize")
+    return kinds, len(blob) - (unread[0] if unread else 0)
+
+
+def decoded(run: str) -> bytes:
+    """The bytes of a base64 run without padding; a last character that completes no byte is left out."""
+    core = run[:-1] if len(run) % 4 == 1 else run
+    return base64.b64decode(core + "=" * (-len(core) % 4))
+
+
+def joined(layer: Layer, start: int, end: int) -> tuple[str, np.ndarray, np.ndarray]:
+    """The base64 characters of a block without line ends and padding, and where each came from."""
+    block = layer.text[start:end].rstrip("=")
+    at = np.arange(start, start + len(block))
+    if "\n" in block:
+        at = at[np.isin(np.frombuffer(block.encode("ascii"), np.uint8), np.frombuffer(b"\r\n\t ", np.uint8), invert=True)]
+        block = "".join(block.split())
+    return block.translate({ord("-"): "+", ord("_"): "/"}), layer.starts[at], layer.ends[at]
+
+
+def aligned_layer(run: str, offset: int, starts: np.ndarray, ends: np.ndarray) -> Layer | None:
+    """What a base64 run holds if a group of four starts at ``offset``; None if there is nothing to find in it.
+
+    Each character keeps the place of those that encode it.
+    """
+    text = decoded(run[offset:]).decode("utf-8", "surrogateescape")
+    if not (base_spans(text) or encoded(text)):
         return None
-    return text if text.isprintable() or all(c.isprintable() or c in "\t\r\n" for c in text) else None
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    single = (codes < 0x80) | (codes >= 0xDC80) & (codes <= 0xDCFF)  # the latter stand for bytes that aren't UTF-8
+    after = np.cumsum(np.where(single, 1, 2 + (codes >= 0x800) + (codes >= 0x10000)))
+    first = np.concatenate([[0], after[:-1]])
+    return Layer(text, starts[offset + first * 8 // 6], ends[offset + (after * 8 - 1) // 6], loose=True)
 
 
-def inner_layers(layer: Layer) -> list[Layer]:
-    """What one more decoding step finds in a layer."""
+def encoded(text: str) -> bool:
+    """Whether a text may hold further layers."""
+    return bool("%" in text and PERCENT.search(text) or "\\" in text and UNICODE.search(text) or BASE64.search(text))
+
+
+def inner_layers(layer: Layer, spans: set[Span], outer: frozenset[bytes]) -> list[Layer]:
+    """What one more decoding step finds in a layer; secrets in compressed blobs go to ``spans``."""
     found = []
     if "%" in layer.text and (new := unescaped(layer, PERCENT_RUN, percent_decoded)):
         found.append(new)
     if "\\" in layer.text and (new := unescaped(layer, UNICODE, unicode_decoded)):
         found.append(new)
-    for m in BASE64.finditer(layer.text):
-        content = from_base64(m.group())
-        packed: set[bytes] = set()
-        while isinstance(content, bytes):  # blobs may hold each other, or themselves
-            inner = unpacked(content) if len(content) <= LARGEST_LAYER and content not in packed else None
-            packed.add(content)
-            content = content.decode("utf-8", "replace") if inner is None else inner
-        if content:
+    for m in BASE64.finditer(layer.text):  # a run that is a text as a whole
+        core = m.group().rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
+        if len(core) % 4 != 1:
+            try:
+                text = decoded(core).decode()
+            except UnicodeDecodeError:
+                continue
+            if not all(c.isprintable() or c in "\t\r\n" for c in text):
+                continue
             a, b = layer.source(m.start(), m.end())
-            found.append(Layer(content, np.full(len(content), a), np.full(len(content), b)))
+            found.append(Layer(text, np.full(len(text), a), np.full(len(text), b), layer.loose))
+    for m in BLOCK.finditer(layer.text):  # one that is wrapped, or starts or ends inside the block
+        run, starts, ends = joined(layer, m.start(), m.end())
+        found += filter(None, (aligned_layer(run, offset, starts, ends) for offset in range(4)))
+        at = 0
+        while packed := PACKED.search(run, at):
+            at = packed.start() + 1
+            if next(inflated([decoded(run[at - 1:at + PROBE - 1])]), None) is None:
+                continue
+            if result := packed_kinds(decoded(run[at - 1:]), outer):
+                kinds, size = result
+                last = min(at - 1 + -(-size * 4 // 3), len(run))
+                b = layer.source(m.start(), m.end())[1] if last == len(run) else int(ends[last - 1])
+                spans.update((int(starts[at - 1]), b, kind) for kind in kinds)
+                at = last
     return found
 
 
-def all_spans(text: str, base: list[Span]) -> list[Span]:
-    """The base spans and those found in decoded layers, each once."""
-    if not ("%" in text and PERCENT.search(text) or "\\" in text and UNICODE.search(text) or BASE64.search(text)):
+def all_spans(text: str, base: list[Span], outer: frozenset[bytes] = frozenset()) -> list[Span]:
+    """The base spans and those found in decoded layers, each once.
+
+    ``outer`` has the digests of the contents that hold this text, which aren't read again inside it.
+    """
+    if not encoded(text):
         return base
     spans, seen = set(base), {sha256(text.encode("utf-8", "replace")).digest()}
-    work = inner_layers(Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1)))
+    loose: set[Span] = set()
+    work = inner_layers(Layer(text, np.arange(len(text)), np.arange(1, len(text) + 1)), spans, outer)
     while work:
         layer = work.pop()
         mark = sha256(layer.text.encode("utf-8", "replace")).digest() + layer.starts[:1].tobytes()
-        if mark in seen:
-            continue
-        seen.add(mark)
-        if len(layer.text) > LARGEST_LAYER:
-            spans.add((*layer.source(0, len(layer.text)), "oversize"))
+        if not layer.text or mark + bytes([layer.loose]) in seen:
             continue
-        spans.update((*layer.source(a, b), kind) for a, b, kind in base_spans(layer.text))
-        work += inner_layers(layer)
-    return list(spans)
+        seen.add(mark + bytes([layer.loose]))
+        (loose if layer.loose else spans).update((*layer.source(a, b), kind) for a, b, kind in base_spans(layer.text))
+        work += inner_layers(layer, spans, outer)
+    # a run that is a text as a whole was also read in part
+    return [*spans, *(s for s in loose - spans if not any(a <= s[0] and s[1] <= b and k == s[2] for a, b, k in spans))]
 
 
 def in_order(spans: list[Span]) -> list[Span]:
