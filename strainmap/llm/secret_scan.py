@@ -238,8 +238,6 @@ def inner_layers(layer: Layer, spans: set[Span], outer: frozenset[bytes]) -> lis
                 text = decoded(core).decode()
             except UnicodeDecodeError:
                 continue
-            if not all(c.isprintable() or c in "\t\r\n" for c in text):
-                continue
             a, b = layer.source(m.start(), m.end())
             found.append(Layer(text, np.full(len(text), a), np.full(len(text), b), layer.loose))
     for m in BLOCK.finditer(layer.text):  # one that is wrapped, or starts or ends inside the block
