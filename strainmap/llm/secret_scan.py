@@ -135,7 +135,6 @@ def inflated(chunks: Iterable[bytes], unread: list[int] | None = None) -> Iterat
                         break
                 if machine.eof:
                     machine = None
-                    return
     except (zlib.error, OSError, EOFError, lzma.LZMAError):
         rest = b""
     finally:
