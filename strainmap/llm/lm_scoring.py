@@ -1,38 +1,42 @@
-"""Language-model scores of texts from a probabilistic suffix tree.
-
-The tree predicts a text word by word.  Its symbols are the most frequent words, each
-its own, and classes of all others by their last byte; a word's probability is its
-symbol's, given the words before it, times its own within the class.  A context of
-up to :data:`DEPTH` symbols stays in the tree only if the symbols after it differ
-enough from those after its next shorter context.  Distributions are smoothed
-towards the shorter context's, and the longest retained suffix of what was read
-gives the next probability.  The same word counts give a unigram baseline.
+"""Language-model scores of texts from a probabilistic suffix tree over words.
+
+The tree predicts a text word by word.  A context of up to :data:`DEPTH` words stays in
+it if the words after it can be coded enough better with its own distribution than with
+that of its next shorter context, so the tree grows with the corpus.  Of every word that
+follows a context, one occurrence counts for words that are new there; their share goes
+to the shorter context's distribution.  What followed only once therefore adds to that
+share and needs no entry of its own.
+
+The log-probability of a text is then a sum over its word sequences: each has one value,
+which lies in a table, and most have none.  The same word counts give a unigram baseline.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from math import log10
+from functools import reduce
+from hashlib import blake2b
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainmap.llm.text_columns import batch_column, in_groups, shipped
 from strainmap.session import ensure_checkpoint_dir
 
-#: Symbols in the longest context; BITS name a symbol.
-DEPTH, BITS = 3, 5
-SYMBOLS = 1 << BITS
-#: Symbol 0 ends a text, those below CLASSES are frequent words, the rest are classes.
-CLASSES = SYMBOLS // 2
-#: The token that ends a text; no word holds a line feed.
+#: Words in the longest context.
+DEPTH = 3
+#: The token that ends a text, and stands before its first word; no word holds a line feed.
 END = b"\n"
-#: What each distinct word of a class gives up for words that were never seen.
+#: What each distinct word gives up for words that were never seen.
 DISCOUNT = 0.5
+#: Word sequences that a task counts before it passes them on, and that one task then adds up, about.
+HELD = 4_000_000
+#: High bits of a key that choose one of the 64-bit fields of a filter.
+FIELD_BITS = 22
 
 
 def tokens_of(text: str) -> list[bytes]:
@@ -40,30 +44,53 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), END]
 
 
-def symbols_of(texts: list[list[bytes]], frequent: dict[bytes, int]) -> np.ndarray:
-    """The symbols of all tokens."""
-    get = frequent.get
-    return np.array([get(w) or CLASSES | w[-1] % CLASSES if w != END else 0 for words in texts for w in words], np.int32)
+def word_key(word: bytes) -> int:
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
 
 
-def contexts(symbols: np.ndarray) -> np.ndarray:
-    """Before each symbol the :data:`DEPTH` symbols that precede it within its text, the latest in the lowest bits.
+class WordKeys(dict):
+    """Keys of words, each computed once."""
 
-    A text is taken to follow an endless row of ends.
-    """
-    n = len(symbols)
-    padded = np.concatenate([np.zeros(DEPTH, np.int32), symbols])
-    before = np.zeros(n, np.int32)
-    for k in range(DEPTH, 0, -1):
-        before = before << BITS | padded[DEPTH - k:DEPTH - k + n]
-    for k in range(1, DEPTH):  # what stands left of an end belongs to another text
-        ended = np.flatnonzero((before >> BITS * (k - 1) & (SYMBOLS - 1)) == 0)
-        before[ended] &= (1 << BITS * (k - 1)) - 1
-    return before
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > HELD // 8:
+            self.clear()
+        key = self[word] = word_key(word)
+        return key
+
+
+def sequence_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Keys of sequences, from those without the last word and those without the first."""
+    mixed = context * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) + suffix
+
+
+def token_keys(texts: list[list[bytes]], keys: WordKeys) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens, with an end before each text, and each one's place in its text."""
+    flat = np.array([keys[w] for words in texts for w in (END, *words)], np.uint64)
+    sizes = np.array([len(words) + 1 for words in texts])
+    return flat, np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def longer(keys: np.ndarray) -> np.ndarray:
+    """Keys of the sequences with one more word in front; the first has none and gets 0."""
+    return np.concatenate([np.zeros(1, np.uint64), sequence_key(keys[:-1], keys[1:])])
+
+
+def key_filter(rows: DataFrame) -> np.ndarray:
+    """A bit set of fixed size that has every ``key`` of the rows, and few others unless there are very many."""
+    fields = rows.groupBy(F.shiftrightunsigned("key", 64 - FIELD_BITS).alias("field")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+    held = np.zeros(1 << FIELD_BITS, np.uint64)
+    held[fields["field"].to_numpy()] = fields["bits"].to_numpy().view(np.uint64)
+    return held
+
+
+def may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (held[keys >> np.uint64(64 - FIELD_BITS)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all tokens of column ``text``, pre-aggregated in each batch."""
+    """``word, key, n`` over all tokens of column ``text``, pre-aggregated in each batch."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words: Counter = Counter()
@@ -72,72 +99,105 @@ def word_counts(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())],
                                              ["word", "n"])
 
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def gram_counts(texts: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
-    """``gram, n``: how often each symbol follows each full context in column ``text``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = np.zeros(1 << BITS * (DEPTH + 1), np.int64)
-            for group in in_groups(batch["text"]):
-                symbols = symbols_of([tokens_of(t) for t in group], frequent)
-                seen += np.bincount(contexts(symbols) << BITS | symbols, minlength=len(seen))
-            grams = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(seen[grams])], ["gram", "n"])
+            keys = np.array([word_key(w.as_py()) for w in batch["word"]], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(keys), batch["n"]], ["word", "key", "n"])
 
-    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return (texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            .mapInArrow(with_key, "word binary, key long, n long"))
 
 
-@dataclass
-class SuffixTree:
-    """``state[context]`` is the longest retained suffix; ``scores[state, symbol]`` the log10 probability of a symbol."""
+def summed(context: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each sequence once: its key, context, suffix and count."""
+    key = sequence_key(context, suffix)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
+    return key[first], context[order[first]], suffix[order[first]], np.add.reduceat(n[order], first) if len(key) else n
 
-    state: np.ndarray
-    scores: np.ndarray
 
+def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, tokens: int) -> DataFrame:
+    """``key, context, suffix, n`` of the sequences of so many words that occur at least twice.
 
-def suffix_tree(grams: DataFrame, gain: float = 60.0, weight: float = 8.0) -> SuffixTree:
-    """Build the tree from :func:`gram_counts`.
+    Only those are sure to be there whose context is in the filter ``contexts``.
+    Counts travel as sorted arrays, which take far less room than rows.
+    """
+    spark = texts.sparkSession
+    held, parts = shipped(spark, contexts), tokens // HELD + 8
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likely, keys, found, size = held(), WordKeys(), [], 0
+
+        def dealt() -> pa.RecordBatch:
+            context, suffix = (np.concatenate(c) for c in zip(*found, strict=True))
+            key, context, suffix, n = summed(context, suffix, np.ones(len(context), np.int64))
+            part = (key % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((context, part))
+            ends = np.searchsorted(part[order], np.arange(1, parts))
+            columns = [[piece.tobytes() for piece in np.split(c[order], ends)] for c in (context, suffix, n)]
+            return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
+                                              ["part", "context", "suffix", "n"])
 
-    A context stays if coding the symbols after it with its own distribution saves more
-    than ``gain`` nats over its parent's (count times Kullback-Leibler divergence).
-    ``weight`` is how many observations the parent's distribution counts for.  Whatever
-    the corpus, there are at most ``SYMBOLS ** DEPTH`` contexts of each length.
+        for batch in batches:
+            for group in in_groups(batch["text"]):
+                now, place = token_keys([tokens_of(t) for t in group], keys)
+                for _ in range(words - 2):
+                    now = longer(now)
+                at = np.flatnonzero(place >= words - 1)
+                at = at[may_hold(likely, now[at - 1])]
+                found.append((now[at - 1], now[at]))
+                size += len(at)
+                if size >= HELD:
+                    yield dealt()
+                    found, size = [], 0
+        if found:
+            yield dealt()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = [[np.frombuffer(v.as_py(), kind) for batch in batches_seen for v in batch[name]]
+                  for batches_seen in [list(batches)] for name, kind in (("context", "u8"), ("suffix", "u8"), ("n", "i8"))]
+        if pieces[0]:
+            columns = summed(*map(np.concatenate, pieces))
+            twice = columns[3] > 1
+            yield from pa.Table.from_arrays([pa.array(c[twice].view(np.int64)) for c in columns],
+                                            ["key", "context", "suffix", "n"]).to_batches(max_chunksize=100_000)
+
+    return (texts.mapInArrow(count, "part long, context binary, suffix binary, n binary").repartition(parts, "part")
+            .mapInArrow(add, "key long, context long, suffix long, n long"))
+
+
+def suffix_tree(texts: DataFrame, words: DataFrame, tokens: int, gain: float = 60.0) -> DataFrame:
+    """``key, n, value``: what each occurrence of a word sequence adds to the log10 probability of a text.
+
+    ``words`` has ``key, n, p``, a word's count and its probability without a context.
+    A context stays if coding the words after it with its own distribution saves more
+    than ``gain`` nats over its parent's.
     """
-    levels = grams.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "gram", "n").select(
-        "depth", (F.shiftright("gram", BITS) % F.expr(f"shiftleft(1L, {BITS} * depth)")).alias("context"),
-        (F.col("gram") % SYMBOLS).alias("symbol"), "n").groupBy("depth", "context", "symbol").agg(F.sum("n").alias("n"))
-    levels = levels.checkpoint()
-    shares = levels.join(levels.groupBy("depth", "context").agg(F.sum("n").alias("total")), ["depth", "context"]).select(
-        "depth", "context", "symbol", "n", (F.col("n") / F.col("total")).alias("share"))
-    parents = shares.select((F.col("depth") + 1).alias("depth"), F.col("context").alias("parent"), "symbol",
-                            F.col("share").alias("expected"))
-    kept = (shares.where("depth > 0")
-            .withColumn("parent", F.col("context") % F.expr(f"shiftleft(1L, {BITS} * (depth - 1))"))
-            .join(parents, ["depth", "parent", "symbol"]).groupBy("depth", "context")
-            .agg(F.sum(F.col("n") * F.log(F.col("share") / F.col("expected"))).alias("saved"))
-            .where(F.col("saved") > gain).select("depth", "context"))
-    rows = levels.join(kept, ["depth", "context"]).unionByName(levels.where("depth = 0")).toPandas()
-
-    state, scores = np.zeros(1, np.int32), np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for depth in range(DEPTH + 1):
-        if depth:
-            state = np.tile(state, SYMBOLS)  # one more symbol in front leaves the known suffix as it is
-        here = rows[rows["depth"] == depth]
-        own, at = np.unique(here["context"].to_numpy(np.int64), return_inverse=True)
-        counted = np.zeros((len(own), SYMBOLS))
-        counted[at, here["symbol"].to_numpy(np.int64)] = here["n"].to_numpy(float)
-        smoothed = (counted + weight * scores[state[own]]) / (counted.sum(1, keepdims=True) + weight)
-        state[own] = np.arange(len(scores), len(scores) + len(own))
-        scores = np.concatenate([scores, smoothed])
-    return SuffixTree(state, np.log10(scores))
-
-
-def class_of(word: Column) -> Column:
-    """The class of a word that isn't a symbol of its own, as :func:`symbols_of` has it."""
-    last = F.conv(F.hex(F.substring(word, -1, 1)), 16, 10).cast("int")
-    return last % CLASSES + CLASSES
+    values, shorter = [], words
+    for length in range(2, DEPTH + 2):
+        # no word that was seen twice is less probable than one in all tokens, so rarer contexts can't save enough
+        contexts = shorter.where(F.col("n") * log(max(tokens, 2)) > gain).select("key", F.col("n").alias("total"))
+        rows = (repeated_sequences(texts, length, key_filter(contexts), tokens)
+                .join(contexts.withColumnRenamed("key", "context"), "context")
+                .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("expected")), "suffix")
+                .select("key", "context", "n", "total", "expected")).checkpoint()
+        rest = F.log10("new")  # what the shorter context's distribution is scaled by
+        new = rows.groupBy("context").agg(((F.first("total") - F.sum(F.col("n") - 1)) / F.first("total")).alias("new"),
+                                          (F.first("total") - F.sum("n")).alias("once"))
+        rows = rows.join(new, "context").withColumn("own", (F.col("n") - 1) / F.col("total") + F.col("new") * F.col("expected"))
+        kept = rows.groupBy("context").agg(
+            (F.sum(F.col("n") * F.log(F.col("own") / F.col("expected"))) + F.first("once") * F.first(rest) * log(10)).alias("saved")
+        ).where(F.col("saved") > gain).select("context", F.lit(True).alias("kept"))
+        level = rows.join(kept, "context", "left").select(
+            "key", "n", F.when(F.col("kept"), F.col("own")).otherwise(F.col("expected")).alias("p"),
+            F.when(F.col("kept"), F.struct(F.col("context").alias("key"), F.col("total").alias("n"), rest.alias("value"))).alias("context"),
+            F.when(F.col("kept"), F.log10(F.col("own") / F.col("expected")) - rest).alias("value")).checkpoint()
+        found = level.where(F.col("context").isNotNull())
+        values += [found.select("key", "n", "value"),
+                   found.select("context.*").groupBy("key").agg(F.first("n").alias("n"), F.first("value").alias("value"))]
+        shorter = level.select("key", "n", "p")
+    return reduce(DataFrame.unionByName, values).groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
 
 
 def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: float = 1e-6) -> DataFrame:
@@ -149,40 +209,59 @@ def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: fl
     doesn't hold are one.  Both models learn from every text of ``learn``.  A null or
     empty text is one end.  Result names replace columns of the same name.
 
-    Words that make up at least ``share`` of all tokens, of which there can be no more
-    than ``1 / share``, are looked up inside the tasks; all others through a join.
+    Words and word sequences that make up at least ``share`` of all tokens, of which there
+    can be no more than ``1 / share`` of each length, are looked up inside the tasks; all
+    others through a join.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     learn = learn.select(F.col(text).alias("text"))
     counts = word_counts(learn).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    scale = log10(total + 0.5 * (distinct + 1))
-    top = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(CLASSES - 1).collect()
-    frequent = {bytes(r["word"]): i for i, r in enumerate(top, 1)}
-    rest = counts.where(~F.col("word").isin([END, *frequent]))
-    sizes = {r["c"]: (r["n"], r["v"]) for r in rest.groupBy(class_of(F.col("word")).alias("c")).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
-    # log10 of a class's tokens, and of the part of them set aside for unseen words
-    held = [log10(sizes[c][0]) if c in sizes else 0.0 for c in range(SYMBOLS)]
-    aside = [log10(DISCOUNT * sizes[c][1]) if c in sizes else 0.0 for c in range(SYMBOLS)]
-    known = {bytes(r["word"]): (log10(r["n"] + 0.5) - scale, 0.0 if r["word"] in frequent or r["word"] == END
-                                else log10(r["n"] - DISCOUNT))
-             for r in counts.where(F.col("n") >= max(1.0, share * total)).collect()}
-    within = np.array([0.0 if s < CLASSES else held[s] for s in range(SYMBOLS)])
-    shared = shipped(spark, (suffix_tree(gram_counts(learn, frequent)), frequent, known, within))
+    scale, size = log10(total + 0.5 * (distinct + 1)), log10(max(total, 1))
+    unseen = log10(DISCOUNT * max(distinct, 1)) - size
+    often = F.col("n") >= max(1.0, share * total)
+    known = {bytes(r["word"]): (log10(r["n"] + 0.5) - scale, log10(r["n"] - DISCOUNT) - size)
+             for r in counts.where(often).collect()}
+    tree = suffix_tree(learn, counts.select("key", "n", ((F.col("n") - DISCOUNT) / max(total, 1)).alias("p")), total).checkpoint()
+    common = tree.where(often).select("key", "value").toArrow()
+    keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    shared = shipped(spark, (known, key_filter(tree), np.append(keys[order], np.uint64(2**64 - 1)),
+                             np.append(common["value"].to_numpy()[order], 0.0)))
 
     def make():
-        tree, frequent, known, within = shared()
+        known, likely, common_keys, common_values = shared()
+        word_keys = WordKeys()
+
+        def by_tree(cut):
+            """The sum of common sequences' values in each text, and the keys of others."""
+            now, place = token_keys(cut, word_keys)
+            owner = np.cumsum(place == 0) - 1
+            sums, owners, others = np.zeros(len(cut)), [], []
+            last = np.append(place[1:] == 0, True)
+            for length in range(1, DEPTH + 2):
+                # the end counts once as a sequence of its own, before the text
+                at = np.flatnonzero((place >= length - 1) & ~(last if length == 1 else False))
+                at = at[may_hold(likely, now[at])]
+                found = np.searchsorted(common_keys, now[at])
+                hit = common_keys[found] == now[at]
+                sums += np.bincount(owner[at[hit]], common_values[found[hit]], len(cut))
+                owners.append(owner[at[~hit]])
+                others.append(now[at[~hit]])
+                now = longer(now)
+            owners, others = np.concatenate(owners), np.concatenate(others)
+            order = np.argsort(owners, kind="stable")
+            return sums.tolist(), others[order].view(np.int64), np.bincount(owners, minlength=len(cut))
 
         def apply(batch):
-            n, common, base, score, words, times, ends = [], [], [], [], [], [], [0]
+            n, common, base, score, words, times, ends, others, sizes = [], [], [], [], [], [], [0], [], [[0]]
             for group in in_groups(batch):
                 cut = [tokens_of(t) for t in group]
-                symbols = symbols_of(cut, frequent)
-                each = tree.scores[tree.state[contexts(symbols)], symbols] - within[symbols]
-                by_tree = np.add.reduceat(each, np.cumsum([0, *map(len, cut[:-1])])).tolist()
-                for tokens, value in zip(cut, by_tree, strict=True):
+                sums, keys, each = by_tree(cut)
+                others.append(keys)
+                sizes.append(each)
+                for tokens, value in zip(cut, sums, strict=True):
                     found = [known.get(w) for w in tokens]
                     rare = Counter([w for w, f in zip(tokens, found, strict=True) if f is None])
                     found = [f for f in found if f is not None]
@@ -195,25 +274,30 @@ def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: fl
                     ends.append(len(words))
             rare_list = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
                 [pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"]))
+            sequences = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                                 pa.array(np.concatenate([np.zeros(0, np.int64), *others])))
             return pa.StructArray.from_arrays(
                 [pa.array(n, pa.int64()), pa.array(common, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(score, pa.float64()), rare_list], ["n_tokens", "common", "base", "score", "rare"])
+                 pa.array(score, pa.float64()), rare_list, sequences],
+                ["n_tokens", "common", "base", "score", "rare", "sequences"])
         return apply
 
-    kind = "struct<n_tokens:bigint,common:bigint,base:double,score:double,rare:array<struct<word:binary,times:bigint>>>"
+    kind = ("struct<n_tokens:bigint,common:bigint,base:double,score:double,rare:array<struct<word:binary,times:bigint>>,"
+            "sequences:array<bigint>>")
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [c for c in docs.columns if c.lower() not in (text.lower(), "_row", "_s", *results)]
     scored = docs.select(*others, batch_column(F.col(text), make, kind).alias("_s"),
                          F.monotonically_increasing_id().alias("_row")).checkpoint()
-    unseen = F.element_at(F.array(*map(F.lit, aside)), class_of(F.col("word")) + 1)
     rare = (scored.select("_row", F.explode("_s.rare").alias("r")).select("_row", "r.word", "r.times")
             .join(counts, "word", "left").groupBy("_row").agg(
                 F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
                 F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale)).alias("base"),
-                F.sum(F.col("times") * F.coalesce(F.log10(F.col("n") - DISCOUNT), unseen)).alias("rest")))
-    return scored.join(rare, "_row", "left").select(
+                F.sum(F.col("times") * F.coalesce(F.log10(F.col("n") - DISCOUNT) - size, F.lit(unseen))).alias("rest")))
+    context = (scored.select("_row", F.explode("_s.sequences").alias("key")).join(tree, "key")
+               .groupBy("_row").agg(F.sum("value").alias("context")))
+    return scored.join(rare, "_row", "left").join(context, "_row", "left").select(
         *others, F.col("_s.n_tokens").alias("n_tokens"),
         (F.col("_s.common") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("_s.base") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (F.col("_s.score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
+        (F.col("_s.score") + F.coalesce("rest", F.lit(0.0)) + F.coalesce("context", F.lit(0.0))).alias("score"))
