@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +54,15 @@ def shipped(spark: SparkSession, value: object) -> Callable[[], object]:
     """
     held = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: cloudpickle.loads(held.value)
+
+
+def slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+    """Consecutive runs of texts of about ``size`` bytes, a longer text alone; a null text becomes an empty one."""
+    texts = pc.fill_null(texts, "")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        held = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, held + size, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
