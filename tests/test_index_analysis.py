@@ -1,8 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 from strainmap.plans import index_analysis as IA
 from strainmap.plans import query_sql
+from strainmap.operators.approx_knn import approx_knn
 from strainmap.operators.components import connected_components
 
 from conftest import sf_dir
@@ -86,12 +86,22 @@ def test_distance_quantiles_within_rank_tolerance(spark):
             assert any(abs(v - x) < 1e-9 for x in ok)
 
 
-def test_approx_neighbours_shape_and_recall(spark):
-    root = sf_dir("sf0.01")
-    approx = IA.approx_nearest_neighbours(spark, root)
-    exact = IA.knn_join_all(spark, root)
-    firsts = approx.where(F.col("rank") == 1).collect()
-    assert all(r.sha256 == r.query_sha256 and r.distance == 0.0 for r in firsts)
-    a = {(r.query_sha256, r.sha256) for r in approx.collect()}
-    e = {(r.query_sha256, r.sha256) for r in exact.collect()}
-    assert len(a & e) / len(e) > 0.5
+def test_approx_neighbours_find_nearly_all_true_ones(spark):
+    root = sf_dir("sf0.1")
+    approx = IA.approx_nearest_neighbours(spark, root).toPandas()
+    exact = IA.knn_join_all(spark, root).toPandas()
+    firsts = approx[approx["rank"] == 1]
+    assert len(approx) == len(exact) == 100 * len(firsts)
+    assert (firsts["sha256"] == firsts["query_sha256"]).all() and (firsts["distance"] == 0).all()
+    both = approx.merge(exact, on=["query_sha256", "sha256"])
+    assert (both["distance_x"] - both["distance_y"]).abs().max() < 1e-12
+    assert len(both) > 0.9 * len(exact)
+
+
+def test_approx_neighbours_of_few_or_equal_samples(spark):
+    schema = "sha256 string, embedding array<double>"
+    assert approx_knn(spark.createDataFrame([], schema), 3, dim=2).count() == 0
+    few = spark.createDataFrame([("a", [0.0, 0.0]), ("b", [3.0, 4.0]), ("c", [3.0, 4.0])], schema)
+    got = [tuple(r) for r in approx_knn(few, 9, dim=2).orderBy("query_sha256", "rank").collect()]
+    assert got == [("a", 1, "a", 0.0), ("a", 2, "b", 5.0), ("a", 3, "c", 5.0), ("b", 1, "b", 0.0), ("b", 2, "c", 0.0),
+                   ("b", 3, "a", 5.0), ("c", 1, "c", 0.0), ("c", 2, "b", 0.0), ("c", 3, "a", 5.0)]
