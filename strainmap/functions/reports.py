@@ -3,9 +3,13 @@
 Parsing runs in small Arrow-batched helpers because the reports need a strict
 JSON parser and, for sandbox reports, a Python-literal parser; Spark's JSON
 reader is lenient (trailing text, partial structs).  Each helper returns only
-the raw fields a service needs.  Everything after that - vocabulary lookups,
-cuts at unknown tokens, slot selection, hex stamps, truncation and padding -
-is plain column expressions.
+the raw fields a service needs, or the ids of its tokens: a vocabulary is a hashed
+dictionary on the workers, so texts stop at the tokens a feature block can hold.
+Everything after that - slot selection, hex stamps, truncation and padding - is
+plain column expressions.
+
+Reports of malware often hold broken text.  Escaped surrogate pairs become the
+character they mean and single surrogates the replacement character.
 """
 
 from __future__ import annotations
@@ -15,8 +19,10 @@ import gzip
 import json
 import re
 import zlib
+from collections.abc import Callable
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,14 +72,25 @@ def gunzip_text(blob: Column) -> Column:
 
 # -- strict parsers -----------------------------------------------------------
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _number(v):
     if isinstance(v, bool) or not isinstance(v, (int, float)):
         return None
-    return float(v)
+    try:
+        return float(v)
+    except OverflowError:
+        return None
 
 
 def _text(v):
-    return v if isinstance(v, str) else None
+    """A string that UTF-8 can hold, or None for other values."""
+    if not isinstance(v, str):
+        return None
+    if not v.isascii() and _SURROGATE.search(v):
+        return v.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+    return v
 
 
 def _load_json(text):
@@ -179,7 +196,7 @@ def _sandbox_indicators(texts: pd.Series) -> pd.Series:
     for t in texts:
         ok, doc = cuckoo_events(t)
         events = [e for e in doc if isinstance(e, dict)] if ok and isinstance(doc, list) else []
-        out.append([{"subtype": e["Subtype"], "result": e["Result"]} for e in events
+        out.append([{"subtype": _text(e["Subtype"]), "result": _text(e["Result"])} for e in events
                     if isinstance(e.get("Subtype"), str) and e["Subtype"] != "api_call" and isinstance(e.get("Result"), str)])
     return pd.Series(out, dtype=object)
 
@@ -188,26 +205,69 @@ _OBJDUMP_TYPE = T.StructType([T.StructField("ok", T.BooleanType()),
                               T.StructField("blocks", T.ArrayType(T.ArrayType(T.StringType())))])
 
 
+def opcode_blocks(text):
+    """(readable, opcode lists of all blocks) of a disassembly report, sections in document order."""
+    ok, doc = _load_json(text)
+    sections = doc.get("sections") if ok and isinstance(doc, dict) else None
+    if not isinstance(sections, dict):
+        return False, []
+    blocks = [b for section in sections.values() if isinstance(section, dict) and isinstance(section.get("blocks"), list)
+              for b in section["blocks"]]
+    return True, [b["opcodes"] for b in blocks if isinstance(b, dict) and isinstance(b.get("opcodes"), list)]
+
+
 @F.pandas_udf(_OBJDUMP_TYPE)
 def _parse_objdump(texts: pd.Series) -> pd.DataFrame:
-    oks, blocks = [], []
-    for t in texts:
-        ok, doc = _load_json(t)
-        sections = doc.get("sections") if ok and isinstance(doc, dict) else None
-        ok = isinstance(sections, dict)
-        oks.append(ok)
-        found = []
-        if ok:
-            for section in sections.values():
-                bl = section.get("blocks") if isinstance(section, dict) else None
-                if not isinstance(bl, list):
-                    continue
-                for b in bl:
-                    ops = b.get("opcodes") if isinstance(b, dict) else None
-                    if isinstance(ops, list):
-                        found.append([_text(o) for o in ops])
-        blocks.append(found)
-    return pd.DataFrame({"ok": oks, "blocks": blocks})
+    read = [opcode_blocks(t) for t in texts]
+    return pd.DataFrame({"ok": [ok for ok, _ in read],
+                         "blocks": [[[_text(o) for o in ops] for ops in blocks] for _, blocks in read]})
+
+
+_IDS_TYPE = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("ids", T.ArrayType(T.DoubleType()))])
+
+
+def _known_ids(tokens, known: dict[str, int], width: int) -> list[float]:
+    """Ids of the tokens before the first unknown one, ``width`` at most."""
+    ids: list[float] = []
+    for token in tokens:
+        found = known.get(_text(token)) if len(ids) < width else None
+        if found is None:
+            break
+        ids.append(float(found))
+    return ids
+
+
+def token_ids(service: str, text: Column, vocabulary: Broadcast[dict[str, int]], width: int | None = None) -> Column:
+    """struct<ok, ids>: vocabulary ids of a CUCKOO report's api calls or an objdump report's opcodes.
+
+    An unknown api call ends the ids, and an unknown opcode those of its block.
+    """
+    width = width or FEATURE_WIDTHS[service]
+
+    def api_calls(text, known):
+        ok, doc = cuckoo_events(text)
+        if not ok or not isinstance(doc, list):
+            return False, []
+        return True, _known_ids((e.get("Result") for e in doc if isinstance(e, dict) and e.get("Subtype") == "api_call"),
+                                known, width)
+
+    def opcodes(text, known):
+        ok, blocks = opcode_blocks(text)
+        ids = []
+        for ops in blocks:
+            if len(ids) >= width:
+                break
+            ids += _known_ids(ops, known, width)
+        return ok, ids
+
+    read = {CUCKOO: api_calls, OBJDUMP: opcodes}[service]
+
+    @F.pandas_udf(_IDS_TYPE)
+    def look_up(texts: pd.Series) -> pd.DataFrame:
+        found = [read(t, vocabulary.value) for t in texts]
+        return pd.DataFrame({"ok": [ok for ok, _ in found], "ids": [ids for _, ids in found]})
+
+    return look_up.asNondeterministic()(text)
 
 
 _SECTION_TYPE = T.StructType([T.StructField("name", T.StringType()),
@@ -338,37 +398,13 @@ def yara_rules(text: Column) -> Column:
 
 # -- feature expressions ------------------------------------------------------
 
-def cut_at_first_null(ids: Column) -> Column:
-    """The prefix before the first null element (the whole array when none is null)."""
-    first_null = F.array_position(F.transform(ids, lambda x: x.isNull()), True)
-    n = F.when(first_null > 0, first_null - 1).otherwise(F.size(ids))
-    return F.slice(ids, 1, n)
-
-
-def api_call_ids(calls: Column, vocab: Column) -> Column:
-    """Vocabulary ids of api calls in order, stopping at the first unknown call."""
-    return cut_at_first_null(F.transform(calls, lambda c: F.try_element_at(vocab, c)))
-
-
-def opcode_ids(blocks: Column, vocab: Column) -> Column:
-    """Opcode ids block by block; an unknown opcode ends only its own block."""
-    return F.flatten(F.transform(blocks, lambda b: cut_at_first_null(
-        F.transform(b, lambda o: F.try_element_at(vocab, o)))))
-
-
 def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)
 
 
-def cuckoo_features(parsed: Column, vocab: Column, width: int = FEATURE_WIDTHS[CUCKOO]) -> Column:
-    ids = api_call_ids(F.slice(parsed["calls"], 1, width), vocab).cast("array<double>")
-    return F.when(parsed["ok"], pad_to_width(ids, width, 0.0)).otherwise(zeros(width))
-
-
-def objdump_features(parsed: Column, vocab: Column, width: int = FEATURE_WIDTHS[OBJDUMP]) -> Column:
-    blocks = F.transform(parsed["blocks"], lambda b: F.slice(b, 1, width))
-    ids = opcode_ids(blocks, vocab).cast("array<double>")
-    return F.when(parsed["ok"], pad_to_width(ids, width, 0.0)).otherwise(zeros(width))
+def id_features(parsed: Column, width: int) -> Column:
+    """Fixed-width block of looked-up token ids; zeros for an unreadable report."""
+    return F.when(parsed["ok"], pad_to_width(parsed["ids"], width, 0.0)).otherwise(zeros(width))
 
 
 def last_section(sections: Column, name: str) -> Column:
@@ -407,19 +443,41 @@ def richheader_features(parsed: Column, width: int = FEATURE_WIDTHS[RICHHEADER])
     return F.when(parsed["ok"] & parsed["has_cmpids"], pad_to_width(flat, width, 0.0)).otherwise(zeros(width))
 
 
-def parse_report(service: str, text: Column) -> Column:
-    return {CUCKOO: parse_cuckoo, OBJDUMP: parse_objdump, PEINFO: parse_peinfo,
-            RICHHEADER: parse_richheader}[service](text)
+@F.pandas_udf(T.StringType())
+def _readable_stamp(services: pd.Series, texts: pd.Series) -> pd.Series:
+    out = []
+    for service, text in zip(services, texts, strict=True):
+        stamp = "0"
+        if service == CUCKOO:
+            ok, doc = cuckoo_events(text)
+            ok = ok and isinstance(doc, list)
+        else:
+            ok, doc = _load_json(text)
+            ok = ok and isinstance(doc, dict)
+            if ok and service == OBJDUMP:
+                ok = isinstance(doc.get("sections"), dict)
+            elif ok and service == PEINFO:
+                ok = isinstance(doc.get("Sections"), list) and isinstance(doc.get("HEADERS"), dict)
+                stamp = _text(_value(doc.get("HEADERS"), "FILE_HEADER", "TimeDateStamp", "Value"))
+        out.append(stamp if ok else None)
+    return pd.Series(out, dtype=object)
+
+
+_readable_stamp = _readable_stamp.asNondeterministic()
+
+
+def is_readable(service: Column, text: Column) -> Column:
+    """Whether a report of a feature service can be read as that service's format, build stamp included."""
+    return hex_stamp(_readable_stamp(service, text)).isNotNull()
 
 
-def report_features(service: str, parsed: Column, vocab: Column | None = None) -> tuple[Column, Column]:
-    """(features array<double>, parse_ok) of a parsed report of ``service``."""
-    if service == CUCKOO:
-        return cuckoo_features(parsed, vocab), parsed["ok"]
-    if service == OBJDUMP:
-        return objdump_features(parsed, vocab), parsed["ok"]
+def report_features(service: str, text: Column,
+                    vocabulary: Broadcast[dict[str, int]] | None = None) -> tuple[Column, Callable[[Column], tuple[Column, Column]]]:
+    """A report parsed by its service, and what gives ``features array<double>`` and ``parse_ok`` from that."""
+    if service in (CUCKOO, OBJDUMP):
+        return token_ids(service, text, vocabulary), lambda p: (id_features(p, FEATURE_WIDTHS[service]), p["ok"])
     if service == PEINFO:
-        return peinfo_features(parsed), peinfo_parse_ok(parsed)
+        return parse_peinfo(text), lambda p: (peinfo_features(p), peinfo_parse_ok(p))
     if service == RICHHEADER:
-        return richheader_features(parsed), parsed["ok"]
+        return parse_richheader(text), lambda p: (richheader_features(p), p["ok"])
     raise ValueError(f"no features for service {service!r}")

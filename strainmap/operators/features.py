@@ -8,6 +8,7 @@ build stamp (peinfo), or 80 compiler-id values (richheader).
 
 from __future__ import annotations
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +20,13 @@ from strainmap.sources.taxonomy import Taxonomy
 FEATURE_COLUMNS = ["sha256", "service_name", "features", "labels", "timestamp", "parse_ok"]
 
 
-def extract_features(staged: DataFrame, service: str, as_of: int, vocab: Column | None = None) -> DataFrame:
+def extract_features(staged: DataFrame, service: str, as_of: int,
+                     vocabulary: Broadcast[dict[str, int]] | None = None) -> DataFrame:
     """Labelled feature rows of one service's staged reports, stamped with ``as_of``."""
     kept = staged.where(keeps_for_extraction(F.col("source_tags")))
-    parsed = kept.select("sha256", "service_name", "source_tags",
-                         R.parse_report(service, F.col("results")).alias("p"))
-    features, ok = R.report_features(service, F.col("p"), vocab)
+    report, block = R.report_features(service, F.col("results"), vocabulary)
+    parsed = kept.select("sha256", "service_name", "source_tags", report.alias("p"))
+    features, ok = block(F.col("p"))
     return parsed.select("sha256", "service_name", features.alias("features"),
                          parse_labels(F.col("source_tags")).alias("labels"),
                          F.lit(as_of).cast("long").alias("timestamp"), ok.alias("parse_ok"))
@@ -32,14 +34,8 @@ def extract_features(staged: DataFrame, service: str, as_of: int, vocab: Column
 
 def parse_failures(staged: DataFrame) -> DataFrame:
     """Staged reports of the feature services (no tag filter) that cannot be read as their service's format."""
-    no_vocab = F.create_map().cast("map<string,int>")
-    checks = []
-    for service in R.FEATURE_SERVICES:
-        of_service = F.col("service_name") == service
-        # a parser gets null for the reports of other services, which costs it next to nothing
-        staged = staged.withColumn(f"_{service}", R.parse_report(service, F.when(of_service, F.col("results"))))
-        checks.append(F.when(of_service, R.report_features(service, F.col(f"_{service}"), no_vocab)[1]))
-    return staged.where(~F.coalesce(*checks)).select(
+    return staged.where(F.col("service_name").isin(*R.FEATURE_SERVICES)).where(
+        ~R.is_readable(F.col("service_name"), F.col("results"))).select(
         "service_name", "sha256", F.length("results").cast("int").alias("chars"), "results")
 
 
@@ -77,10 +73,13 @@ def family_rows(df: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def pe_compile_times(staged: DataFrame, objects: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Build-stamp range per family, with zeroed and future stamps counted."""
+    """Build-stamp range per family, with zeroed and future stamps counted.
+
+    A stamp too large for 64 bits counts as a report, but not in the range or as a future stamp.
+    """
     p = staged.select("sha256", "source_tags", R.parse_peinfo(F.col("results")).alias("p"))
     stamp = R.hex_stamp(F.col("p.stamp"))
-    readable = p.where(F.col("p.json_ok") & stamp.isNotNull()).withColumn("stamp", stamp.cast("long"))
+    readable = p.where(F.col("p.json_ok") & stamp.isNotNull()).withColumn("stamp", stamp.try_cast("long"))
     rows = family_rows(readable, taxonomy).join(
         objects.select("sha256", F.unix_seconds("first_seen").alias("first_seen_s")), "sha256", "left")
     return rows.groupBy("family").agg(

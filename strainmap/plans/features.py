@@ -35,13 +35,17 @@ def upsert_wide(spark: SparkSession, new_rows: DataFrame, state_path: str, wide_
     """
     ensure_checkpoint_dir(spark)
     state = Wd.wide_state(new_rows).checkpoint()
-    touched = {r[0] for r in state.select(buckets.bucket_of("sha256")).distinct().collect()}
-    if not touched:
+    if state.isEmpty():
         return
-    stored = buckets.read_buckets(spark, state_path, touched)
-    buckets.write_buckets(state if stored is None else Wd.merge_states(stored, state), state_path, "sha256")
+    current, touched = buckets.current_generation(spark, state_path), None
+    if current:
+        touched = {r[0] for r in state.select(buckets.bucket_of("sha256", current[1])).distinct().collect()}
+        stored = buckets.read_buckets(spark, state_path, touched)
+        state = state if stored is None else Wd.merge_states(stored, state)
+    buckets.write_buckets(state, state_path, "sha256")
     if wide_path:
-        buckets.write_buckets(Wd.wide_from_state(buckets.read_buckets(spark, state_path, touched)), wide_path, "sha256")
+        merged = buckets.read_buckets(spark, state_path, touched)
+        buckets.write_buckets(Wd.wide_from_state(merged), wide_path, "sha256", like=state_path)
 
 
 def append_long(spark: SparkSession, rows: DataFrame, run: str, warehouse: str | None = None) -> None:
@@ -56,10 +60,10 @@ def extract_service(spark: SparkSession, root: str, service: str, as_of: int | N
     """Stage, extract, append to the long table and upsert the wide table for one service."""
     as_of = run_clock() if as_of is None else as_of
     staged = staging.stage_reports(spark, root, service, warehouse)
-    vmap = None
+    ids = None
     if service in _VOCAB_OF:
-        vmap = vocab.vocabulary_map(tables.read_table(spark, root, tables.VOCAB_LINES), _VOCAB_OF[service])
-    rows = X.extract_features(staged, service, as_of, vmap)
+        ids = vocab.shared_vocabulary(tables.read_table(spark, root, tables.VOCAB_LINES), _VOCAB_OF[service])
+    rows = X.extract_features(staged, service, as_of, ids)
     run_path = output_path(spark, f"features/runs/{service}/as_of={as_of}", warehouse)
     written = write_table(rows, run_path)
     append_long(spark, written.drop("parse_ok"), f"{service}-{as_of}", warehouse)
@@ -105,7 +109,7 @@ def rebuild_feature_store(spark: SparkSession, root: str, as_of: int | None = No
                          output_path(spark, "staged/feature_services", warehouse))
     lines = tables.read_table(spark, root, tables.VOCAB_LINES)
     parts = [X.extract_features(staged.where(F.col("service_name") == s), s, as_of,
-                                vocab.vocabulary_map(lines, _VOCAB_OF[s]) if s in _VOCAB_OF else None)
+                                vocab.shared_vocabulary(lines, _VOCAB_OF[s]) if s in _VOCAB_OF else None)
              for s in R.FEATURE_SERVICES]
     rows = write_table(reduce(DataFrame.unionByName, parts),
                        output_path(spark, f"features/runs/all/as_of={as_of}", warehouse)).drop("parse_ok")
@@ -115,7 +119,7 @@ def rebuild_feature_store(spark: SparkSession, root: str, as_of: int | None = No
     state = buckets.read_buckets(spark, state_path)
     if state is None:
         return Wd.merge_wide_features(rows)
-    buckets.write_buckets(Wd.wide_from_state(state), wide_path, "sha256", rebuild=True)
+    buckets.write_buckets(Wd.wide_from_state(state), wide_path, "sha256", rebuild=True, like=state_path)
     return buckets.read_buckets(spark, wide_path)
 
 

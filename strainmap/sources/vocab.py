@@ -6,7 +6,8 @@ line number plus one (id 0 is padding), opcode ids are the line number itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strainmap.session import join_path
@@ -18,13 +19,19 @@ ID_OFFSET = {API_CALLS: 1, OPCODES: 0}
 
 
 def read_vocabulary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Vocabulary text files ``<vocab>.txt`` under a folder as (vocab, line_no, token) rows."""
+    """Vocabulary text files ``<vocab>.txt`` under a folder as (vocab, line_no, token) rows.
+
+    A vocabulary may be a folder of part files; lines are numbered through them in the order of their names.
+    """
     files = [(API_CALLS, join_path(folder, f"{API_CALLS}.txt")), (OPCODES, join_path(folder, f"{OPCODES}.txt"))]
     out = None
     for name, path in files:
-        text = spark.read.text(path, wholetext=True)
-        lines = text.select(F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1))
-                            .alias("line_no", "token"))
+        parts = spark.read.text(path, wholetext=True).select(
+            F.input_file_name().alias("part"), F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1).alias("lines"))
+        # one row for each file of a vocabulary, which a model's fixed inputs keep small
+        before = F.coalesce(F.sum(F.size("lines")).over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        lines = parts.withColumn("before", before).select("before", F.posexplode("lines").alias("at", "token")).select(
+            (F.col("before") + F.col("at")).alias("line_no"), "token")
         df = lines.select(F.lit(name).alias("vocab"), F.col("line_no").cast("int"), "token")
         out = df if out is None else out.unionByName(df)
     return out
@@ -47,12 +54,7 @@ def known_tokens(lines: DataFrame, vocab: str) -> DataFrame:
     return vocabulary_table(lines.where(F.col("vocab") == vocab)).where(F.col("token") != "").select("token", "token_id")
 
 
-def vocabulary_map(lines: DataFrame, vocab: str) -> Column:
-    """Literal map token -> id for one vocabulary, which a model's fixed inputs keep small."""
+def shared_vocabulary(lines: DataFrame, vocab: str) -> Broadcast[dict[str, int]]:
+    """Token to id for one vocabulary, sent once to every worker; a model's fixed inputs keep it small."""
     rows = known_tokens(lines, vocab).collect()
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    items = []
-    for r in sorted(rows, key=lambda r: r.token_id):
-        items += [F.lit(r.token), F.lit(r.token_id)]
-    return F.create_map(*items)
+    return lines.sparkSession.sparkContext.broadcast({r.token: r.token_id for r in rows})

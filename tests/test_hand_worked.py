@@ -23,9 +23,9 @@ VOCAB_API = ["open", "read", "close"]
 VOCAB_OPS = ["mov", "push", "call"]
 
 
-def _vocab_map(spark, name, tokens):
+def _vocabulary(spark, name, tokens):
     lines = spark.createDataFrame([(name, i, t) for i, t in enumerate(tokens)], "vocab string, line_no int, token string")
-    return vocab.vocabulary_map(lines, name)
+    return vocab.shared_vocabulary(lines, name)
 
 
 def _one(spark, value, schema, expr):
@@ -42,11 +42,10 @@ def test_tag_filter_and_labels(spark):
 
 
 def test_api_call_ids(spark):
-    vm = _vocab_map(spark, "api_calls", VOCAB_API)
+    vm = _vocabulary(spark, "api_calls", VOCAB_API)
     def feats(events):
         text = json.dumps(events) if events is not None else "not a report"
-        p = R.parse_cuckoo(F.col("t"))
-        return _one(spark, text, "t string", R.cuckoo_features(p, vm, width=5))
+        return _one(spark, text, "t string", R.id_features(R.token_ids(R.CUCKOO, F.col("t"), vm, width=5), 5))
     def call(r):
         return {"Subtype": "api_call", "Result": r}
     assert feats([call("read"), {"Subtype": "file", "Result": "x"}, call("open")]) == [2, 1, 0, 0, 0]
@@ -56,11 +55,10 @@ def test_api_call_ids(spark):
 
 
 def test_opcode_ids_end_only_their_block(spark):
-    vm = _vocab_map(spark, "opcodes", VOCAB_OPS)
+    vm = _vocabulary(spark, "opcodes", VOCAB_OPS)
     text = json.dumps({"sections": {".text": {"blocks": [{"opcodes": ["push", "nope", "call"]},
                                                           {"opcodes": ["call", "mov"]}]}}})
-    p = R.parse_objdump(F.col("t"))
-    assert _one(spark, text, "t string", R.objdump_features(p, vm, width=5)) == [1, 2, 0, 0, 0]
+    assert _one(spark, text, "t string", R.id_features(R.token_ids(R.OBJDUMP, F.col("t"), vm, width=5), 5)) == [1, 2, 0, 0, 0]
 
 
 def test_pe_sections_and_stamp(spark):

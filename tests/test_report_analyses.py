@@ -95,7 +95,7 @@ def test_a_run_enters_the_long_table_once(spark, scratch):
 def test_neighbours_across_a_cut_are_found(spark):
     index = spark.range(300).select(F.format_string("%03d", "id").alias("sha256"),
                                     F.array(F.col("id").cast("double"), F.lit(0.0)).alias("embedding"))
-    got = approx_knn.approx_knn(index, 3, dim=2, tables=1, window=4, rows_per_partition=50)
+    got = approx_knn.approx_knn(index, 3, dim=2, introduced=4)
     assert got.count() == 900 and got.agg(F.max("distance")).first()[0] == 2.0
 
 

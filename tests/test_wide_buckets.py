@@ -22,7 +22,7 @@ def test_an_upsert_writes_touched_buckets_and_equals_a_rebuild(spark, scratch):
     before = buckets.current_buckets(spark, table)
     features.upsert_wide(spark, second, state, table)
     after = buckets.current_buckets(spark, table)
-    touched = {r[0] for r in second.select(buckets.bucket_of("sha256")).distinct().collect()}
+    touched = {r[0] for r in second.select(buckets.bucket_of("sha256", buckets.current_generation(spark, table)[1])).distinct().collect()}
     assert touched and {b for b in after if after[b] != before.get(b)} == touched
     want = rows(wide.merge_wide_features(first.unionByName(second)))
     assert rows(buckets.read_buckets(spark, table)) == want
@@ -35,7 +35,7 @@ def test_a_rebuild_hides_earlier_buckets_and_an_unfinished_version_is_not_read(s
     old = spark.range(1000).withColumnRenamed("id", "key")
     buckets.write_buckets(old, scratch + "/t", "key")
     buckets.write_buckets(old.where("key = 7"), scratch + "/t", "key", rebuild=True)
-    os.makedirs(scratch + "/t/generation=1/version=1/bucket=0")
-    os.makedirs(scratch + "/t/generation=2/version=0/bucket=0")
+    os.makedirs(scratch + "/t/generation=1/buckets=8/version=1/bucket=0")
+    os.makedirs(scratch + "/t/generation=2/buckets=8/version=0/bucket=0")
     assert [r.key for r in buckets.read_buckets(spark, scratch + "/t").collect()] == [7]
     assert buckets.read_buckets(spark, scratch + "/none") is None
