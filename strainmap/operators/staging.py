@@ -37,12 +37,17 @@ def service_reports(results: DataFrame, *services: str) -> DataFrame:
             .select("sha256", "service_name", "results").distinct())
 
 
+def tagged_text(index: DataFrame, objects: DataFrame, reports: DataFrame, *services: str) -> DataFrame:
+    """Decompressed text and tags of those compressed reports, batch or stream, that can be staged."""
+    tagged = service_index(index, *services).join(objects.select("sha256", "source_tags"), "sha256")
+    text = reports.join(tagged, ["sha256", "service_name"]).select(
+        "sha256", "service_name", gunzip_text(F.col("results")).alias("results"), "source_tags")
+    return text.where(F.col("results").isNotNull())
+
+
 def stage_services(index: DataFrame, objects: DataFrame, results: DataFrame, *services: str) -> DataFrame:
     """Tagged, decompressed, distinct reports of some services, in one pass over the reports."""
-    tagged = service_index(index, *services).join(objects.select("sha256", "source_tags"), "sha256")
-    blobs = service_reports(results, *services).join(tagged, ["sha256", "service_name"])
-    text = blobs.select("sha256", "service_name", gunzip_text(F.col("results")).alias("results"), "source_tags")
-    return _spread(text.where(F.col("results").isNotNull())).distinct()
+    return _spread(tagged_text(index, objects, service_reports(results, *services), *services)).distinct()
 
 
 def stage_yara(index: DataFrame, results: DataFrame, service: str = "yara") -> DataFrame:
