@@ -1,12 +1,11 @@
 """Training and scoring the network on a cluster.
 
-Training is data-parallel: rows are hashed into a fixed number of shards, and
-the rows are partitioned by shard once, so each epoch is one ``mapInPandas``
-round, without a shuffle, in which every shard runs Adam over its rows from
-the broadcast weights.  The Spark driver averages the returned weights and
-optimiser moments, weighted by rows (McMahan et al., 2017), and broadcasts
-them for the next epoch.  With one shard this is plain sequential Adam, run
-as a single round.  Only weights (about 89k values) cross the Spark driver.
+A fit reads a bounded number of rows, chosen by hash, and runs Adam over them in
+one task.  Rows can also be hashed into several shards that train side by side
+from the broadcast weights; the Spark driver then averages weights and optimiser
+moments after each epoch, weighted by rows (McMahan et al., 2017).  Averaged fits
+learn less from each epoch, so they need more epochs for the same accuracy.  Only
+weights (about 89k values) and their moments cross the Spark driver.
 
 Scoring is an Arrow-batched ``mapInPandas`` over the rows with the weights
 broadcast; rows are scored in chunks so memory per task stays bounded.

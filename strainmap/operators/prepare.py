@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainmap.functions.reports import CUCKOO, FEATURE_WIDTHS, OBJDUMP, PEINFO, RICHHEADER
@@ -146,13 +146,25 @@ def oversample(folds: DataFrame, test_fold: int = 0, seed: int = OVERSAMPLE_SEED
             .select("sha256", "class_key", (F.coalesce("extra", F.lit(0)) + 1).cast("int").alias("copies")))
 
 
-def balanced_rows(train: DataFrame, seed: int = OVERSAMPLE_SEED) -> DataFrame:
-    """The balanced training set as rows: every original once (draw -1) plus one row per draw."""
-    ranked = ranks_within(train, ["class_key"], ["sha256"], prefix_bucket("sha256"))
-    copies = _draws(train.select("sha256", "class_key"), seed).join(ranked, ["class_key", "_rank"])
-    cols = [c for c in train.columns]
-    return (ranked.select(*cols, F.lit(-1).cast("long").alias("draw"))
-            .unionByName(copies.select(*cols, "draw")))
+def balanced_rows(train: DataFrame, most: int, seed: int = OVERSAMPLE_SEED) -> tuple[DataFrame, int]:
+    """A training set in which all classes weigh the same, and its size before it was bounded by ``most`` rows.
+
+    Balanced, every class has as many rows as the largest.  If that is more than ``most``,
+    each gives an equal part of ``most``: those with the smallest hashes, chosen before any
+    row is copied.  Smaller classes are filled up by draws with replacement (``draw`` from 0;
+    -1 for the rows themselves).
+    """
+    sizes = train.groupBy("class_key").agg(F.count(F.lit(1)).alias("n"))
+    classes, largest = sizes.agg(F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
+    share = min(largest, max(1, most // max(1, classes)))
+    by_hash = Window.partitionBy("class_key").orderBy(F.xxhash64(F.lit(seed), "sha256"), "sha256")
+    chosen = train.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= share)
+    draws = sizes.where(F.col("n") < share).select(
+        "class_key", "n", F.explode(F.sequence(F.lit(0), F.lit(share) - F.col("n") - 1)).alias("draw")).select(
+        "class_key", F.col("draw").cast("long"),
+        (F.pmod(F.xxhash64(F.lit(seed), "class_key", "draw"), F.col("n")) + 1).cast("int").alias("_place"))
+    return (chosen.withColumn("draw", F.lit(-1).cast("long"))
+            .unionByName(chosen.join(draws, ["class_key", "_place"])).drop("_place"), int(classes * largest))
 
 
 def minibatches(inputs: DataFrame, batch_size: int = BATCH_SIZE, seed: int = SHUFFLE_SEED) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strainmap.network import store
 from strainmap.operators import prepare as P
-from strainmap.plans.common import (load_taxonomy, next_version, output_path, run_clock,
-                                    write_version)
+from strainmap.plans.common import load_taxonomy, output_path, run_clock, version_path
 from strainmap.plans.features import wide_features
+from strainmap.session import join_path
 from strainmap.sources import tables, vocab
 from strainmap.sources.taxonomy import Taxonomy
 
-SCALERS = "models/scalers"
+MODELS = "models"
 
 
 def training_rows(spark: SparkSession, root: str, taxonomy: Taxonomy | None = None) -> DataFrame:
@@ -26,26 +27,19 @@ def training_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, P.Scaler
     return P.model_inputs(rows, scaler), scaler
 
 
-def save_scaler(spark: SparkSession, scaler: P.Scaler, warehouse: str | None = None,
-                version: int | None = None) -> int:
-    path = output_path(spark, SCALERS, warehouse)
-    v = next_version(spark, path, version or run_clock())
-    write_version(P.scaler_frame(spark, scaler), path, v)
-    return v
-
-
 def build_training_set(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Model inputs and multi-label targets; the scaling statistics are saved alongside."""
+    """Model inputs and multi-label targets; the scaling statistics are saved for the model trained on them."""
     inputs, scaler = training_inputs(spark, root)
-    save_scaler(spark, scaler, warehouse)
+    store.save_scaler(spark, scaler, output_path(spark, MODELS, warehouse), run_clock())
     return inputs
 
 
 def scaler_statistics(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per-position minimum and maximum of the 197 dense training values, saved for scoring."""
     scaler = P.fit_scaler(training_rows(spark, root))
-    v = save_scaler(spark, scaler, warehouse)
-    return spark.read.parquet(output_path(spark, SCALERS, warehouse) + f"/version={v}")
+    models = output_path(spark, MODELS, warehouse)
+    v = store.save_scaler(spark, scaler, models, run_clock())
+    return spark.read.parquet(version_path(join_path(models, "scalers"), v))
 
 
 def class_counts(spark: SparkSession, root: str) -> DataFrame:

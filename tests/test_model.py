@@ -82,3 +82,60 @@ def test_similarity_index_laws(spark, small_training):
         assert len(r.embedding) == 29 and all(np.isfinite(r.embedding))
         assert list(r.predicted_labels) == [i for i, z in enumerate(r.embedding) if z > 0]
         assert len(r.labels) >= 1 and 29 not in r.labels
+
+
+def test_training_continues_with_the_optimiser_state(spark, small_training, scratch):
+    _, rows, model, _ = small_training
+    store.save_model(spark, model, scratch, 1_700_000_000)
+    again = store.load_model(spark, scratch)
+    assert again.optimiser[2] == model.optimiser[2] > 0
+    for saved, held in zip(again.optimiser[:2], model.optimiser[:2]):
+        assert all(np.array_equal(saved[k], held[k]) for k in net.PARAM_NAMES)
+    on, history = M.fit_model(rows, epochs=1, base=again)
+    assert on.optimiser[2] == model.optimiser[2] * 5 // 4 and len(history) == 1
+
+
+def test_saved_statistics_become_those_of_the_model_trained_on_them(spark, small_training, scratch):
+    _, rows, model, _ = small_training
+    v = store.save_scaler(spark, model.scaler, scratch, 1_700_000_000)
+    assert store.load_model(spark, scratch) is None
+    assert store.save_model(spark, model, scratch, 1_700_000_500) == v
+    assert store.save_model(spark, model, scratch, 1_700_000_500) == 1_700_000_500
+    other = store.save_scaler(spark, P.Scaler((0.0,) * 197, (9.0,) * 197), scratch, 1_700_001_000)
+    v = store.save_model(spark, model, scratch, 1_700_000_500)
+    assert v > other and store.load_model(spark, scratch).scaler == model.scaler
+
+
+def test_cross_validation_balances_without_copying_up_to_the_largest_class(spark):
+    rows = spark.createDataFrame([(f"{c}-{i}", c, "clash") for c, n in ((1, 500), (2, 40), (3, 3)) for i in range(n)],
+                                 "sha256 string, class_key int, n string")
+    for most, share in ((90, 30), (100_000, 500)):
+        balanced, size = P.balanced_rows(rows, most)
+        got = balanced.groupBy("class_key").agg(F.count("*").alias("rows"), F.countDistinct("sha256").alias("kinds")).orderBy("class_key")
+        assert size == 1500
+        assert [tuple(r) for r in got.collect()] == [(1, share, share), (2, share, min(share, 40)), (3, share, 3)]
+    assert P.balanced_rows(rows.where("false"), 10)[1] == 0
+
+
+def test_cross_validation_reports_the_balanced_size(spark):
+    root = sf_dir("sf0.01")
+    rows = P.training_rows(Fe.wide_features(spark, root), load_taxonomy(spark, root))
+    keys = rows.select("sha256", P.class_key(F.col("label_ids")).alias("class_key"))
+    folds = P.stratified_folds(keys)
+    want = {f: P.oversample(folds, f).agg(F.sum("copies")).first()[0] for f in range(3)}
+    got = M.cross_validate_model(spark, root, epochs=2).collect()
+    assert {r.fold: r.train_rows for r in got} == want
+    assert sum(r.test_rows for r in got) == rows.count() and all(0 < r.loss < np.log(2) and 0 <= r.accuracy <= 1 for r in got)
+
+
+def test_refreshing_trains_on_new_rows_and_indexes_all_samples(spark, scratch):
+    root = sf_dir("sf0.001")
+    first = M.refresh_model_and_index(spark, root, scratch)
+    eligible = P.training_rows(Fe.wide_features(spark, root), load_taxonomy(spark, root)).count()
+    assert first.count() == eligible
+    models = store.published_versions(spark, scratch + "/models")
+    # nothing new: no further version, and the stored index comes back
+    assert M.refresh_model_and_index(spark, root, scratch).count() == eligible
+    assert store.published_versions(spark, scratch + "/models") == models
+    assert M.retrain_model(spark, root, scratch).count() > 0  # another consumer of the same rows
+    assert len(store.published_versions(spark, scratch + "/models")) == len(models) + 1
