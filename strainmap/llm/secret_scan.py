@@ -19,6 +19,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import chain
+from urllib.parse import unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,13 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 BLOCK = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]++[ \t]*+\r?\n[ \t]*+)?[A-Za-z0-9+/_-]{16,}+"
                    r"(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
 #: How gzip, bzip2, xz and zlib blobs start in base64, and how many characters tell whether one can be read.
-PACKED, PROBE = re.compile("H4sI|Qlpo|/Td6WFoA|eAE|eF4|eJw|eNo"), 4096
+PACKED, PROBE = re.compile("H4sI|Qlpo|/Td6WFoA|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]"), 4096
+#: How a bzip2 stream starts; it gives nothing before a whole block of up to 900,000 bytes is read.
+BZIP2 = re.compile(rb"BZh[1-9](?:1AY&SY|\x17rE8P\x90)")
+#: How the same formats start in percent escapes, and what such a blob consists of.
+ESCAPED_PACKED = re.compile(r"%1F%8B%08|(?:B|%42)(?:Z|%5A)(?:h|%68)(?:[1-9]|%3[1-9])(?:1|%31)(?:A|%41)|%FD(?:7|%37)(?:z|%7A)"
+                            r"|(?:x|%78)%(?:01|5E|9C|DA)", re.IGNORECASE)
+ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~/*-])+")
 #: Bytes of decompressed content that are read at once, scanned at once, and scanned twice where two pieces meet.
 CHUNK, PIECE, OVERLAP = 1 << 20, 8 << 20, 1 << 16
 #: Bytes that encoded layers consist of, and the longest run of them that is kept in one piece; a longer one is
@@ -142,12 +149,17 @@ def inflated(chunks: Iterable[bytes], unread: list[int] | None = None) -> Iterat
             unread.append(len(rest) if machine is None else 0)
 
 
+def packed(head: bytes) -> bool:
+    """Whether bytes are the start of a compressed stream that can be read."""
+    return bool(BZIP2.match(head)) or next(inflated([head]), None) is not None
+
+
 def innermost(chunks: Iterator[bytes]) -> Iterator[bytes]:
     """The content of a stream that may be compressed several times; one that holds itself is left as it is."""
     seen = set()
     while (head := next(chunks, None)) is not None:
         chunks, mark = chain([head], chunks), sha256(head).digest()
-        if mark in seen or next(inflated([head]), None) is None:
+        if mark in seen or not packed(head):
             return chunks
         seen.add(mark)
         chunks = inflated(chunks)
@@ -223,11 +235,31 @@ def encoded(text: str) -> bool:
     return bool("%" in text and PERCENT.search(text) or "\\" in text and UNICODE.search(text) or BASE64.search(text))
 
 
+def escaped_blobs(layer: Layer, spans: set[Span], outer: frozenset[bytes]) -> None:
+    """Add the secrets in compressed blobs whose bytes are written as percent escapes."""
+    at = 0
+    while opening := ESCAPED_PACKED.search(layer.text, at):
+        start = opening.start()
+        run = ESCAPED_BYTES.match(layer.text, start).group()
+        at = opening.end()
+        blob = unquote_to_bytes(run)
+        if packed(blob[:PROBE]) and (result := packed_kinds(blob, outer)):
+            kinds, size = result
+            # an escape takes three characters for its byte
+            places = np.flatnonzero(np.frombuffer(run.encode("ascii"), np.uint8) == ord("%"))
+            byte_at = np.ones(len(run), bool)
+            byte_at[places + 1] = byte_at[places + 2] = False
+            begins = np.append(np.flatnonzero(byte_at), len(run))
+            at = start + int(begins[size])
+            spans.update((*layer.source(start, at), kind) for kind in kinds)
+
+
 def inner_layers(layer: Layer, spans: set[Span], outer: frozenset[bytes]) -> list[Layer]:
     """What one more decoding step finds in a layer; secrets in compressed blobs go to ``spans``."""
     found = []
     if "%" in layer.text and (new := unescaped(layer, PERCENT_RUN, percent_decoded)):
         found.append(new)
+        escaped_blobs(layer, spans, outer)
     if "\\" in layer.text and (new := unescaped(layer, UNICODE, unicode_decoded)):
         found.append(new)
     for m in BASE64.finditer(layer.text):  # a run that is a text as a whole
@@ -243,9 +275,9 @@ def inner_layers(layer: Layer, spans: set[Span], outer: frozenset[bytes]) -> lis
         run, starts, ends = joined(layer, m.start(), m.end())
         found += filter(None, (aligned_layer(run, offset, starts, ends) for offset in range(4)))
         at = 0
-        while packed := PACKED.search(run, at):
-            at = packed.start() + 1
-            if next(inflated([decoded(run[at - 1:at + PROBE - 1])]), None) is None:
+        while opening := PACKED.search(run, at):
+            at = opening.start() + 1
+            if not packed(decoded(run[at - 1:at + PROBE - 1])):
                 continue
             if result := packed_kinds(decoded(run[at - 1:]), outer):
                 kinds, size = result
