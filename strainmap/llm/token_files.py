@@ -9,7 +9,6 @@ touching the ids, or the ids of a few documents without the rest of a file.
 
 from __future__ import annotations
 
-import gc
 import json
 import os
 import re
@@ -17,12 +16,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from strainmap.llm.text_columns import batch_column, in_groups
+from strainmap.llm.text_columns import batch_column, slices
 from strainmap.llm.word_bpe import read_definition
 
 #: Parquet settings of the token files: row-group bytes, page rows, and the page format with delta encodings.
@@ -33,10 +33,20 @@ LAYOUT = {
     "parquet.enable.dictionary": "true",
     "compression": "zstd",
 }
-#: Encoded pieces of text a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Encoded pieces of text that a worker remembers, about; beyond that it keeps those it has just met.
+REMEMBERED = 1_000_000
 #: Pieces given to the tokenizer as one text.
 TOGETHER = 5_000
+#: A space before other white space.
+WIDE_SPACE = " [" + "".join(filter(str.isspace, map(chr, range(0x3001)))) + "]"
+
+
+def gathered(ids: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` with these ``sizes``, put in another order, and where each then ends."""
+    n = sizes[order]
+    ends = np.cumsum(n)
+    moved = (np.cumsum(sizes) - sizes)[order] - (ends - n)
+    return ids[np.repeat(moved, n) + np.arange(n.sum())], ends
 
 
 class PieceEncoder:
@@ -57,37 +67,61 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.opens = np.array([t.startswith("Ġ") for t in tokens])
-        self.end = np.int32(end_id).tobytes()
-        self.known: dict[str, bytes] = {}
-        self.wide_space = re.compile(r" \s").search
+        self.end = np.array([end_id], np.int32)
         self.cut = re.compile(r" (?=\S)").split
+        self.pieces, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def plain(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text and the end id, as 32-bit integers."""
-        cut = [self.cut(t) if self.wide_space(t) else t.split(" ") for t in texts]
-        first = self.plain([pieces.pop(0) for pieces in cut])
-        self.learn(set().union(*cut))
-        return [b"".join([a.tobytes(), *map(self.known.__getitem__, pieces), self.end])
-                for a, pieces in zip(first, cut, strict=True)]
-
-    def learn(self, pieces: set[str]) -> None:
-        """Encode the pieces that aren't known yet, each with the space before it."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = pieces.difference(self.known)
-        alone = [p for p in new if not p or " " in p]
-        self.known.update(zip(alone, [x.tobytes() for x in self.plain([" " + p for p in alone])], strict=True))
-        rest = [p for p in new if p and " " not in p]
-        for start in range(0, len(rest), TOGETHER):
-            some = rest[start:start + TOGETHER]
-            ids = self.plain([" " + " ".join(some)])[0]
-            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-            raw = ids.tobytes()
-            self.known.update(zip(some, [raw[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Lists of each text's ids and the end id."""
+        wide = pc.match_substring_regex(texts, WIDE_SPACE)
+        cut = pc.split_pattern(texts.filter(pc.invert(wide)), " ")
+        if len(cut) == len(texts):
+            return self.encode_cut(cut)
+        rest = pa.array([self.cut(t) for t in texts.filter(wide).to_pylist()], cut.type)
+        order = np.argsort(wide.to_numpy(zero_copy_only=False), kind="stable")
+        return self.encode_cut(pa.concat_arrays([cut, rest])).take(pa.array(np.argsort(order)))
+
+    def encode_cut(self, texts: pa.ListArray) -> pa.Array:
+        """The same for texts that are lists of pieces, all but the first with a space before them."""
+        pieces, ends = texts.flatten(), np.cumsum(texts.value_lengths().to_numpy(), dtype=np.int64)
+        starts = np.append(0, ends[:-1])
+        distinct = pieces.dictionary_encode()
+        order = self.learn(distinct.dictionary)[distinct.indices.to_numpy()]
+        first = self.plain(pieces.take(pa.array(starts)).to_pylist())
+        order[starts] = len(self.sizes) + np.arange(len(first))
+        order = np.insert(order, ends, len(self.sizes) + len(first))
+        ids, stops = gathered(np.concatenate([self.ids, *first, self.end]),
+                              np.concatenate([self.sizes, [len(x) for x in first], [1]]), order)
+        return pa.ListArray.from_arrays(np.append(0, stops[ends + np.arange(len(ends))]).astype(np.int32), pa.array(ids))
+
+    def learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode the pieces that aren't known yet, each with the space before it; gives each one's place."""
+        at = pc.index_in(pieces, value_set=self.pieces)
+        missing = at.is_null().to_numpy(zero_copy_only=False)
+        places = at.fill_null(0).to_numpy().astype(np.int64)
+        if len(self.pieces) > REMEMBERED:
+            kept = places[~missing]
+            self.ids, _ = gathered(self.ids, self.sizes, kept)
+            self.sizes, self.pieces = self.sizes[kept], self.pieces.take(pa.array(kept))
+            places[~missing] = np.arange(len(kept))
+        new = pieces.filter(pa.array(missing))
+        places[missing] = len(self.pieces) + np.arange(len(new))
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        ids, sizes = [self.ids], [self.sizes]
+        for start in range(0, len(new), TOGETHER):
+            some = new.slice(start, TOGETHER).to_pylist()
+            if any(not p or " " in p for p in some):
+                ids += self.plain([" " + p for p in some])
+                sizes.append(np.array([len(x) for x in ids[-len(some):]]))
+            else:
+                ids += self.plain([" " + " ".join(some)])
+                sizes.append(np.diff(np.flatnonzero(self.opens[ids[-1]]), append=len(ids[-1])))
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        return places
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -97,18 +131,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     that share a ``doc_id`` stand next to each other.  ``part`` numbers the files in
     order.  Other columns of ``docs`` are not written.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
+    # a worker keeps its copy of this between tasks, and with it the encoder that the first task puts there
+    held = docs.sparkSession.sparkContext.broadcast({"definition": read_definition(tokenizer)})
 
     def make():
-        encoder = PieceEncoder(definition.value, end_id)
-
-        def apply(texts):
-            gc.disable()  # nothing here refers to itself, and walking the remembered pieces takes a tenth of the time
-            rows = [x for group in in_groups(texts) for x in encoder.encode(group)]
-            gc.enable()
-            ends = np.cumsum([0, *(len(x) // 4 for x in rows)], dtype=np.int32)
-            return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(rows), np.int32)))
-        return apply
+        own = held.value
+        if "encoder" not in own:
+            own["encoder"] = PieceEncoder(own["definition"], end_id)
+        return lambda texts: pa.concat_arrays(
+            [pa.array([], pa.list_(pa.int32())), *map(own["encoder"].encode, slices(texts))])
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .select("doc_id", batch_column(F.col("text"), make, "array<int>").alias("ids"))
