@@ -119,17 +119,29 @@ def level_cuts(rows: DataFrame, tree: Cuts, root: Node, dimensions: int) -> Cuts
     return found
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with a long ``_tie`` that tells equal rows apart and doesn't depend on where a row lies."""
+    names, run = rows.columns, 10_000
+    return (rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_copies"))
+            .withColumn("_run", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {run})")))
+            .withColumn("_copy", F.explode(F.expr(f"sequence(_run * {run}, least(_copies, (_run + 1) * {run}) - 1)")))
+            .select(*names, F.xxhash64(*names, "_copy").alias("_tie")))
+
+
 def shard_by_bytes(rows: DataFrame, dimensions: list[str], shards: int | None = None,
                    target_bytes: int | None = None) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``: shards of near-equal ``size``, slots numbered from 0 in each.
 
     Give the number of shards, or the bytes that one should hold.  ``rows`` is a narrow
     table of metadata with a non-null ``size``; it is written once, to
-    ``spark.checkpoint.dir``.  An empty table gives an empty result.
+    ``spark.checkpoint.dir``.  An empty table gives an empty result.  Columns that are
+    already called ``shard`` or ``slot`` are replaced.  The same rows get the same shards
+    however they are partitioned.
     """
     ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.drop(*{"shard", "slot"}.difference(dimensions))
     names = rows.columns
-    rows = coordinates(rows.withColumn("_tie", F.xxhash64(*names, F.monotonically_increasing_id())), dimensions).checkpoint()
+    rows = coordinates(numbered_copies(rows), dimensions).checkpoint()
     if shards is None:
         shards = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) // target_bytes))
     root: Node = (0, shards)
