@@ -76,15 +76,20 @@ def slots_of(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def learn_languages(labelled: DataFrame, docs_per_language: int = 1_000, ngrams_per_language: int = 30_000,
                     slot_bits: int = 20) -> LanguageFilters:
-    """Fit filters on columns ``doc_id, text, lang``; rows with a null ``lang`` or text teach nothing.
+    """Fit filters on columns ``doc_id, text, lang``; rows with a null in any of them teach nothing.
 
     Of each language ``docs_per_language`` documents with the smallest hashes of their
-    id are read; that bounds the work whatever the corpus holds.
+    id are read; that bounds the work whatever the corpus holds.  Only ids whose hash is
+    low enough for their language's size are ranked, so that no task ranks a language.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    usable = labelled.select("doc_id", "text", "lang").dropna()
+    hashed = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("h"))
+    sizes = hashed.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    # ten standard deviations more than are wanted, so that there are always enough
+    reserve = docs_per_language + 10 * docs_per_language ** 0.5 + 100
+    low = hashed.join(F.broadcast(sizes), "lang").where((F.col("h") / 2.0**64 + 0.5) * F.col("size") <= reserve)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
-    chosen = (usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("h")).withColumn("r", rank)
-              .where(F.col("r") <= docs_per_language).select("doc_id").distinct())
+    chosen = low.withColumn("r", rank).where(F.col("r") <= docs_per_language).select("doc_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letters_only()
@@ -97,7 +102,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 1_000, ngrams_
                         [pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n)],
                         ["lang", "gram", "n"])
 
-    counts = (usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    counts = (usable.join(F.broadcast(chosen), "doc_id").select("text", "lang")
               .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     top = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     rows = counts.withColumn("r", top).where(F.col("r") <= ngrams_per_language).toPandas()
