@@ -159,7 +159,9 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> D
     both, any one stays.  A null id comes after all others.
     """
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_digest")
-    keyed = docs.withColumn("_digest", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    # the columns of docs stay together in one, so that their names can't meet others
+    keyed = docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("_digest"), "text",
+                        F.struct("*").alias("_doc"))
     rows = near_duplicates(keyed, shingle, distance, carry=("_digest",)).groupBy("component", row.alias("row")).agg(
         F.count(F.lit(1)).alias("n")).checkpoint()
     first = rows.groupBy("component").agg(F.min("row").alias("first"))
@@ -168,4 +170,4 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, distance: int = 2) -> D
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_text"))
     single = keyed.join(others, same, "left_anti")
     repeated = keyed.join(others.where("_stays"), same, "left_semi").dropDuplicates(["doc_id", "_digest"])
-    return single.unionByName(repeated).select(*docs.columns)
+    return single.unionByName(repeated).select("_doc.*")
