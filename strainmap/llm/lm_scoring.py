@@ -35,8 +35,8 @@ END = b"\n"
 DISCOUNT = 0.5
 #: Word sequences that a task counts before it passes them on, and that one task then adds up, about.
 HELD = 4_000_000
-#: High bits of a key that choose one of the 64-bit fields of a filter.
-FIELD_BITS = 22
+#: High bits of a key that choose one of the 64-bit fields of a filter, at most (64 MB).
+FIELD_BITS = 23
 
 
 def tokens_of(text: str) -> list[bytes]:
@@ -77,16 +77,17 @@ def longer(keys: np.ndarray) -> np.ndarray:
 
 
 def key_filter(rows: DataFrame) -> np.ndarray:
-    """A bit set of fixed size that has every ``key`` of the rows, and few others unless there are very many."""
-    fields = rows.groupBy(F.shiftrightunsigned("key", 64 - FIELD_BITS).alias("field")).agg(
+    """A bit set that has every ``key`` of the rows, and few others: it has 16 bits or more for each, up to its limit."""
+    field_bits = min(max(rows.count().bit_length() - 2, 1), FIELD_BITS)
+    fields = rows.groupBy(F.shiftrightunsigned("key", 64 - field_bits).alias("field")).agg(
         F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
-    held = np.zeros(1 << FIELD_BITS, np.uint64)
+    held = np.zeros(1 << field_bits, np.uint64)
     held[fields["field"].to_numpy()] = fields["bits"].to_numpy().view(np.uint64)
     return held
 
 
 def may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return (held[keys >> np.uint64(64 - FIELD_BITS)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return (held[keys >> np.uint64(65 - len(held).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -117,17 +118,19 @@ def summed(context: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[np.n
     return key[first], context[order[first]], suffix[order[first]], np.add.reduceat(n[order], first) if len(key) else n
 
 
-def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, tokens: int) -> DataFrame:
+def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, suffixes: np.ndarray,
+                       tokens: int) -> DataFrame:
     """``key, context, suffix, n`` of the sequences of so many words that occur at least twice.
 
-    Only those are sure to be there whose context is in the filter ``contexts``.
+    Only those are sure to be there whose context is in the filter ``contexts`` and whose
+    words after the first are in ``suffixes``.
     Counts travel as sorted arrays, which take far less room than rows.
     """
     spark = texts.sparkSession
-    held, parts = shipped(spark, contexts), tokens // HELD + 8
+    held, parts = shipped(spark, (contexts, suffixes)), tokens // HELD + 8
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        likely, keys, found, size = held(), WordKeys(), [], 0
+        (likely, repeated), keys, found, size = held(), WordKeys(), [], 0
 
         def dealt() -> pa.RecordBatch:
             context, suffix = (np.concatenate(c) for c in zip(*found, strict=True))
@@ -146,6 +149,7 @@ def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, token
                     now = longer(now)
                 at = np.flatnonzero(place >= words - 1)
                 at = at[may_hold(likely, now[at - 1])]
+                at = at[may_hold(repeated, now[at])]
                 found.append((now[at - 1], now[at]))
                 size += len(at)
                 if size >= HELD:
@@ -178,7 +182,8 @@ def suffix_tree(texts: DataFrame, words: DataFrame, tokens: int, gain: float = 6
     for length in range(2, DEPTH + 2):
         # no word that was seen twice is less probable than one in all tokens, so rarer contexts can't save enough
         contexts = shorter.where(F.col("n") * log(max(tokens, 2)) > gain).select("key", F.col("n").alias("total"))
-        rows = (repeated_sequences(texts, length, key_filter(contexts), tokens)
+        # what occurs twice ends in a shorter sequence that does
+        rows = (repeated_sequences(texts, length, key_filter(contexts), key_filter(shorter.where("n > 1")), tokens)
                 .join(contexts.withColumnRenamed("key", "context"), "context")
                 .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("expected")), "suffix")
                 .select("key", "context", "n", "total", "expected")).checkpoint()
@@ -285,8 +290,9 @@ def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: fl
     kind = ("struct<n_tokens:bigint,common:bigint,base:double,score:double,rare:array<struct<word:binary,times:bigint>>,"
             "sequences:array<bigint>>")
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    others = [c for c in docs.columns if c.lower() not in (text.lower(), "_row", "_s", *results)]
-    scored = docs.select(*others, batch_column(F.col(text), make, kind).alias("_s"),
+    others = [c for c in docs.columns if c.lower() not in (text.lower(), *results)]
+    # they stay together in one column, so that their names can't meet others
+    scored = docs.select(F.struct(*others).alias("_doc"), batch_column(F.col(text), make, kind).alias("_s"),
                          F.monotonically_increasing_id().alias("_row")).checkpoint()
     rare = (scored.select("_row", F.explode("_s.rare").alias("r")).select("_row", "r.word", "r.times")
             .join(counts, "word", "left").groupBy("_row").agg(
@@ -296,7 +302,7 @@ def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: fl
     context = (scored.select("_row", F.explode("_s.sequences").alias("key")).join(tree, "key")
                .groupBy("_row").agg(F.sum("value").alias("context")))
     return scored.join(rare, "_row", "left").join(context, "_row", "left").select(
-        *others, F.col("_s.n_tokens").alias("n_tokens"),
+        "_doc.*", F.col("_s.n_tokens").alias("n_tokens"),
         (F.col("_s.common") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("_s.base") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
