@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +141,14 @@ def test_refreshing_trains_on_new_rows_and_indexes_all_samples(spark, scratch):
     assert store.published_versions(spark, scratch + "/models") == models
     assert M.retrain_model(spark, root, scratch).count() > 0  # another consumer of the same rows
     assert len(store.published_versions(spark, scratch + "/models")) == len(models) + 1
+
+
+def test_folds_are_trained_side_by_side(spark, monkeypatch):
+    together, train = threading.Barrier(3, timeout=120), training.train
+
+    def wait_for_others(*args, **settings):
+        together.wait()
+        return train(*args, **settings)
+
+    monkeypatch.setattr(training, "train", wait_for_others)
+    assert [r.fold for r in M.cross_validate_model(spark, sf_dir("sf0.001"), epochs=1).collect()] == [0, 1, 2]
