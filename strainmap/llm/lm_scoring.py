@@ -9,53 +9,97 @@ share and needs no entry of its own.
 
 The log-probability of a text is then a sum over its word sequences: each has one value,
 which lies in a table, and most have none.  The same word counts give a unigram baseline.
+
+Words and sequences are known by 64-bit keys.  Among a thousand million different words
+two share a key with a chance of 3 %.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
 from collections.abc import Iterator
-from functools import reduce
-from hashlib import blake2b
+from functools import cache, reduce
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strainmap.llm.text_columns import batch_column, in_groups, shipped
-from strainmap.session import ensure_checkpoint_dir
+from strainmap.llm.text_columns import batch_column, shipped, slices
+from strainmap.session import checkpoint_root, ensure_checkpoint_dir, join_path
 
 #: Words in the longest context.
 DEPTH = 3
-#: The token that ends a text, and stands before its first word; no word holds a line feed.
-END = b"\n"
+#: The key of the token that ends a text, and stands before its first word.
+END = np.uint64(0x5851F42D4C957F2D)
 #: What each distinct word gives up for words that were never seen.
 DISCOUNT = 0.5
-#: Word sequences that a task counts before it passes them on, and that one task then adds up, about.
+#: Word sequences that a task counts before it passes them on.
 HELD = 4_000_000
 #: High bits of a key that choose one of the 64-bit fields of a filter, at most (64 MB).
 FIELD_BITS = 23
-
-
-def tokens_of(text: str) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case, then the end."""
-    return [*text.encode("utf-8", "replace").lower().split(), END]
-
-
-def word_key(word: bytes) -> int:
-    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-
-
-class WordKeys(dict):
-    """Keys of words, each computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > HELD // 8:
-            self.clear()
-        key = self[word] = word_key(word)
-        return key
+#: Bytes of text handled together.
+GROUP_BYTES = 2 << 20
+#: Bytes whose words get their keys together.
+KEYED_BYTES = 1 << 18
+
+
+@cache
+def byte_values() -> np.ndarray:
+    """A random number for each byte, equal for a letter's two cases."""
+    values = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
+    values[65:91] = values[97:123]
+    return values
+
+
+@cache
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """So many powers of an odd number and of its inverse, modulo 2**64."""
+    odd = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size, v, np.uint64))) for v in (odd, pow(odd, -1, 2**64)))
+
+
+def word_keys(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Keys of the words that begin and end at these places of ``data``: polynomials of their bytes, then mixed."""
+    keys, done = np.zeros(len(first), np.uint64), 0
+    while done < len(first):
+        start = first[done]
+        stop = max(done + 1, int(np.searchsorted(last, start + KEYED_BYTES, "right")))
+        size = last[stop - 1] - start
+        up, down = powers(KEYED_BYTES) if size <= KEYED_BYTES else powers.__wrapped__(size)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(byte_values()[data[start:start + size]] * up[:size], out=sums[1:])
+        opens = first[done:stop] - start
+        keys[done:stop] = (sums[last[done:stop] - start] - sums[opens]) * down[opens]
+        done = stop
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ keys >> np.uint64(32)
+
+
+def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all tokens, with an end before each text, and each one's place in its text.
+
+    Tokens are the words between ASCII white space, with A-Z in lower case, then the end.
+    """
+    texts = texts.cast(pa.large_binary())
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    parted = np.ones(len(data) + 1, bool)  # whether a word can't go on at this byte
+    parted[1:-1] = ~(inside[1:] & inside[:-1])
+    parted[ends] = True
+    first, last = np.flatnonzero(inside & parted[:-1]), np.flatnonzero(inside & parted[1:]) + 1
+    sizes = np.diff(np.searchsorted(first, ends)) + 2
+    stops = np.cumsum(sizes)
+    place = np.arange(stops[-1] if len(stops) else 0) - np.repeat(stops - sizes, sizes)
+    keys = np.full(len(place), END)
+    is_word = place > 0
+    is_word[stops - 1] = False
+    keys[is_word] = word_keys(data, first, last)
+    return keys, place
 
 
 def sequence_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -64,13 +108,6 @@ def sequence_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) + suffix
 
 
-def token_keys(texts: list[list[bytes]], keys: WordKeys) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all tokens, with an end before each text, and each one's place in its text."""
-    flat = np.array([keys[w] for words in texts for w in (END, *words)], np.uint64)
-    sizes = np.array([len(words) + 1 for words in texts])
-    return flat, np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-
-
 def longer(keys: np.ndarray) -> np.ndarray:
     """Keys of the sequences with one more word in front; the first has none and gets 0."""
     return np.concatenate([np.zeros(1, np.uint64), sequence_key(keys[:-1], keys[1:])])
@@ -90,23 +127,25 @@ def may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (held[keys >> np.uint64(65 - len(held).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as written to the shared folder, where they take far less room than in a checkpoint."""
+    path = join_path(checkpoint_root(rows.sparkSession), f"language-model-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, key, n`` over all tokens of column ``text``, pre-aggregated in each batch."""
+    """``key, n`` over all tokens of column ``text``, pre-aggregated in each batch."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: Counter = Counter()
-            for text in batch["text"]:
-                words.update(tokens_of(text.as_py() or ""))
-            yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())],
-                                             ["word", "n"])
-
-    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.array([word_key(w.as_py()) for w in batch["word"]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(keys), batch["n"]], ["word", "key", "n"])
+            found = [np.zeros(0, np.uint64)]
+            for group in slices(batch["text"], GROUP_BYTES):
+                keys, place = token_keys(group)
+                found.append(keys[place > 0])
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return (texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .mapInArrow(with_key, "word binary, key long, n long"))
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def summed(context: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -118,33 +157,31 @@ def summed(context: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[np.n
     return key[first], context[order[first]], suffix[order[first]], np.add.reduceat(n[order], first) if len(key) else n
 
 
-def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, suffixes: np.ndarray,
-                       tokens: int) -> DataFrame:
-    """``key, context, suffix, n`` of the sequences of so many words that occur at least twice.
+def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, shorter: DataFrame, tokens: int) -> DataFrame:
+    """``key, context, n, expected`` of the sequences of so many words that occur at least twice.
 
-    Only those are sure to be there whose context is in the filter ``contexts`` and whose
-    words after the first are in ``suffixes``.
-    Counts travel as sorted arrays, which take far less room than rows.
+    Only those are sure to be there whose context is in the filter ``contexts``, and only
+    those are there whose words after the first are a ``key`` of ``shorter``; its ``p`` is
+    what is ``expected``.  Counts travel as sorted arrays, which take far less room than rows.
     """
-    spark = texts.sparkSession
-    held, parts = shipped(spark, (contexts, suffixes)), tokens // HELD + 8
+    held, parts = shipped(texts.sparkSession, (contexts, key_filter(shorter))), 4 * (tokens // HELD) + 32
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (likely, repeated), keys, found, size = held(), WordKeys(), [], 0
+        (likely, repeated), found, size = held(), [], 0
 
         def dealt() -> pa.RecordBatch:
             context, suffix = (np.concatenate(c) for c in zip(*found, strict=True))
-            key, context, suffix, n = summed(context, suffix, np.ones(len(context), np.int64))
-            part = (key % np.uint64(parts)).astype(np.int64)
+            _, context, suffix, n = summed(context, suffix, np.ones(len(context), np.int64))
+            part = (suffix >> np.uint64(40)) % np.uint64(parts)
             order = np.lexsort((context, part))
-            ends = np.searchsorted(part[order], np.arange(1, parts))
-            columns = [[piece.tobytes() for piece in np.split(c[order], ends)] for c in (context, suffix, n)]
+            ends = np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))
+            columns = [[piece.tobytes() for piece in np.split(c[order], ends)] for c in (context, suffix, n.astype(np.uint32))]
             return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
                                               ["part", "context", "suffix", "n"])
 
         for batch in batches:
-            for group in in_groups(batch["text"]):
-                now, place = token_keys([tokens_of(t) for t in group], keys)
+            for group in slices(batch["text"], GROUP_BYTES):
+                now, place = token_keys(group)
                 for _ in range(words - 2):
                     now = longer(now)
                 at = np.flatnonzero(place >= words - 1)
@@ -158,17 +195,22 @@ def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, suffi
         if found:
             yield dealt()
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [[np.frombuffer(v.as_py(), kind) for batch in batches_seen for v in batch[name]]
-                  for batches_seen in [list(batches)] for name, kind in (("context", "u8"), ("suffix", "u8"), ("n", "i8"))]
-        if pieces[0]:
-            columns = summed(*map(np.concatenate, pieces))
-            twice = columns[3] > 1
-            yield from pa.Table.from_arrays([pa.array(c[twice].view(np.int64)) for c in columns],
-                                            ["key", "context", "suffix", "n"]).to_batches(max_chunksize=100_000)
+    def add(pieces: pa.Table, known: pa.Table) -> pa.Table:
+        context, suffix, n = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(v.as_py(), kind) for v in pieces[name])])
+                              for name, kind in (("context", "u8"), ("suffix", "u8"), ("n", "u4")))
+        key, context, suffix, n = summed(context, suffix, n.astype(np.int64))
+        keys, p = known["key"].to_numpy().view(np.uint64), known["p"].to_numpy()
+        order = np.argsort(keys)
+        keys, p = np.append(keys[order], np.uint64(2**64 - 1)), np.append(p[order], np.nan)
+        at = np.searchsorted(keys, suffix)
+        good = (n > 1) & (keys[at] == suffix) & (at < len(order))
+        return pa.table({"key": key[good].view(np.int64), "context": context[good].view(np.int64), "n": n[good],
+                         "expected": p[at[good]]})
 
-    return (texts.mapInArrow(count, "part long, context binary, suffix binary, n binary").repartition(parts, "part")
-            .mapInArrow(add, "key long, context long, suffix long, n long"))
+    part = (F.shiftrightunsigned("key", 40) % parts).alias("part")
+    return (texts.mapInArrow(count, "part long, context binary, suffix binary, n binary").groupBy("part")
+            .cogroup(shorter.select(part, "key", "p").groupBy("part"))
+            .applyInArrow(add, "key long, context long, n long, expected double"))
 
 
 def suffix_tree(texts: DataFrame, words: DataFrame, tokens: int, gain: float = 60.0) -> DataFrame:
@@ -179,32 +221,43 @@ def suffix_tree(texts: DataFrame, words: DataFrame, tokens: int, gain: float = 6
     than ``gain`` nats over its parent's.
     """
     values, shorter = [], words
+    around = Window.partitionBy("context")
     for length in range(2, DEPTH + 2):
         # no word that was seen twice is less probable than one in all tokens, so rarer contexts can't save enough
-        contexts = shorter.where(F.col("n") * log(max(tokens, 2)) > gain).select("key", F.col("n").alias("total"))
-        # what occurs twice ends in a shorter sequence that does
-        rows = (repeated_sequences(texts, length, key_filter(contexts), key_filter(shorter.where("n > 1")), tokens)
-                .join(contexts.withColumnRenamed("key", "context"), "context")
-                .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("expected")), "suffix")
-                .select("key", "context", "n", "total", "expected")).checkpoint()
-        rest = F.log10("new")  # what the shorter context's distribution is scaled by
-        new = rows.groupBy("context").agg(((F.first("total") - F.sum(F.col("n") - 1)) / F.first("total")).alias("new"),
-                                          (F.first("total") - F.sum("n")).alias("once"))
-        rows = rows.join(new, "context").withColumn("own", (F.col("n") - 1) / F.col("total") + F.col("new") * F.col("expected"))
-        kept = rows.groupBy("context").agg(
-            (F.sum(F.col("n") * F.log(F.col("own") / F.col("expected"))) + F.first("once") * F.first(rest) * log(10)).alias("saved")
-        ).where(F.col("saved") > gain).select("context", F.lit(True).alias("kept"))
-        level = rows.join(kept, "context", "left").select(
-            "key", "n", F.when(F.col("kept"), F.col("own")).otherwise(F.col("expected")).alias("p"),
-            F.when(F.col("kept"), F.struct(F.col("context").alias("key"), F.col("total").alias("n"), rest.alias("value"))).alias("context"),
-            F.when(F.col("kept"), F.log10(F.col("own") / F.col("expected")) - rest).alias("value")).checkpoint()
+        is_context = F.col("n") * log(max(tokens, 2)) > gain
+        contexts = shorter.where(is_context).select(F.col("key").alias("context"), F.col("n").alias("total"))
+        rows = repeated_sequences(texts, length, key_filter(contexts.select(F.col("context").alias("key"))),
+                                  shorter.where("n > 1").select("key", "p"), tokens)
+        rows = (rows.join(contexts, "context")
+                .withColumn("new", (F.col("total") - F.sum(F.col("n") - 1).over(around)) / F.col("total"))
+                .withColumn("own", (F.col("n") - 1) / F.col("total") + F.col("new") * F.col("expected"))
+                .withColumn("rest", F.log10("new"))  # what the shorter context's distribution is scaled by
+                .withColumn("saved", F.sum(F.col("n") * F.log(F.col("own") / F.col("expected"))).over(around)
+                            + (F.col("total") - F.sum("n").over(around)) * F.col("rest") * log(10))
+                .withColumn("kept", F.col("saved") > gain)
+                .withColumn("p", F.when(F.col("kept"), F.col("own")).otherwise(F.col("expected"))))
+        # a longer context can't save more than all that its words cost here; else a sequence only matters as a context
+        rows = rows.withColumn("open", F.sum(-F.col("n") * F.log("p")).over(around) > gain * (1 - 1e-9))
+        used = F.col("kept") if length > DEPTH else F.col("kept") | F.col("open") | is_context
+        level = stored(rows.where(used).select(
+            "key", "n", "p", F.when(F.col("kept"), F.log10(F.col("own") / F.col("expected")) - F.col("rest")).alias("value"),
+            F.when(F.col("kept"), F.struct(F.col("context").alias("key"), F.col("total").alias("n"),
+                                           F.col("rest").alias("value"))).alias("context")))
         found = level.where(F.col("context").isNotNull())
         values += [found.select("key", "n", "value"),
                    found.select("context.*").groupBy("key").agg(F.first("n").alias("n"), F.first("value").alias("value"))]
-        shorter = level.select("key", "n", "p")
+        shorter = level
     return reduce(DataFrame.unionByName, values).groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
 
 
+def by_key(rows: DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
+    """The keys in ascending order and the values beside them, with a last row for those that are missing."""
+    table = rows.select("key", *columns).toArrow()
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return (np.append(keys[order], np.uint64(2**64 - 1)), *(np.append(table[c].to_numpy()[order], 0.0) for c in columns))
+
+
 def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: float = 1e-6) -> DataFrame:
     """``docs`` without the text, plus ``n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -221,81 +274,86 @@ def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: fl
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     learn = learn.select(F.col(text).alias("text"))
-    counts = word_counts(learn).checkpoint()
+    counts = stored(word_counts(learn))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale, size = log10(total + 0.5 * (distinct + 1)), log10(max(total, 1))
     unseen = log10(DISCOUNT * max(distinct, 1)) - size
     often = F.col("n") >= max(1.0, share * total)
-    known = {bytes(r["word"]): (log10(r["n"] + 0.5) - scale, log10(r["n"] - DISCOUNT) - size)
-             for r in counts.where(often).collect()}
-    tree = suffix_tree(learn, counts.select("key", "n", ((F.col("n") - DISCOUNT) / max(total, 1)).alias("p")), total).checkpoint()
-    common = tree.where(often).select("key", "value").toArrow()
-    keys = common["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    shared = shipped(spark, (known, key_filter(tree), np.append(keys[order], np.uint64(2**64 - 1)),
-                             np.append(common["value"].to_numpy()[order], 0.0)))
+    base_value, own_value = F.log10(F.col("n") + 0.5) - scale, F.log10(F.col("n") - DISCOUNT) - size
+    tree = stored(suffix_tree(learn, counts.select("key", "n", ((F.col("n") - DISCOUNT) / max(total, 1)).alias("p")), total))
+    shared = shipped(spark, (by_key(counts.where(often).select("key", base_value.alias("base"), own_value.alias("own")), "base", "own"),
+                             by_key(tree.where(often), "value"), key_filter(tree)))
 
     def make():
-        known, likely, common_keys, common_values = shared()
-        word_keys = WordKeys()
+        (word_keys, word_base, word_own), (common_keys, common_values), likely = shared()
 
-        def by_tree(cut):
-            """The sum of common sequences' values in each text, and the keys of others."""
-            now, place = token_keys(cut, word_keys)
+        def score(texts):
+            """Counts and sums of each text, then the owners and keys of rare words and of rare sequences."""
+            now, place = token_keys(texts)
             owner = np.cumsum(place == 0) - 1
-            sums, owners, others = np.zeros(len(cut)), [], []
+            token = np.flatnonzero(place > 0)
+            found = np.searchsorted(word_keys, now[token])
+            hit = word_keys[found] == now[token]
+            known, found = owner[token[hit]], found[hit]
+            sums = [np.bincount(owner[token], minlength=len(texts)), np.bincount(known, minlength=len(texts)),
+                    np.bincount(known, word_base[found], len(texts)), np.bincount(known, word_own[found], len(texts))]
+            rare = owner[token[~hit]], now[token[~hit]]
             last = np.append(place[1:] == 0, True)
+            owners, others = [], []
             for length in range(1, DEPTH + 2):
                 # the end counts once as a sequence of its own, before the text
                 at = np.flatnonzero((place >= length - 1) & ~(last if length == 1 else False))
                 at = at[may_hold(likely, now[at])]
                 found = np.searchsorted(common_keys, now[at])
                 hit = common_keys[found] == now[at]
-                sums += np.bincount(owner[at[hit]], common_values[found[hit]], len(cut))
+                sums[3] = sums[3] + np.bincount(owner[at[hit]], common_values[found[hit]], len(texts))
                 owners.append(owner[at[~hit]])
                 others.append(now[at[~hit]])
                 now = longer(now)
-            owners, others = np.concatenate(owners), np.concatenate(others)
-            order = np.argsort(owners, kind="stable")
-            return sums.tolist(), others[order].view(np.int64), np.bincount(owners, minlength=len(cut))
+            return sums, rare, (np.concatenate(owners), np.concatenate(others))
+
+        def listed(groups, rows):
+            """A list of keys for each text."""
+            owner, key = (np.concatenate(c) for c in zip(*groups, strict=True))
+            order = np.argsort(owner, kind="stable")
+            return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(rows + 1)), pa.int32()),
+                                            pa.array(key[order].view(np.int64)))
+
+        def counted(groups, rows):
+            """For each text a list of its different keys and how often it has them."""
+            owner, key = (np.concatenate(c) for c in zip(*groups, strict=True))
+            order = np.lexsort((key, owner))
+            owner, key = owner[order], key[order]
+            first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))[:len(key)])
+            times = np.diff(np.append(first, len(key)))
+            ends = np.searchsorted(owner[first], np.arange(rows + 1))
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(key[first].view(np.int64)), pa.array(times, pa.int64())], ["key", "times"]))
 
         def apply(batch):
-            n, common, base, score, words, times, ends, others, sizes = [], [], [], [], [], [], [0], [], [[0]]
-            for group in in_groups(batch):
-                cut = [tokens_of(t) for t in group]
-                sums, keys, each = by_tree(cut)
-                others.append(keys)
-                sizes.append(each)
-                for tokens, value in zip(cut, sums, strict=True):
-                    found = [known.get(w) for w in tokens]
-                    rare = Counter([w for w, f in zip(tokens, found, strict=True) if f is None])
-                    found = [f for f in found if f is not None]
-                    n.append(len(tokens))
-                    common.append(len(found))
-                    base.append(sum([f[0] for f in found]))
-                    score.append(value + sum([f[1] for f in found]))
-                    words += rare.keys()
-                    times += rare.values()
-                    ends.append(len(words))
-            rare_list = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"]))
-            sequences = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
-                                                 pa.array(np.concatenate([np.zeros(0, np.int64), *others])))
-            return pa.StructArray.from_arrays(
-                [pa.array(n, pa.int64()), pa.array(common, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(score, pa.float64()), rare_list, sequences],
-                ["n_tokens", "common", "base", "score", "rare", "sequences"])
+            nothing = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            every, rare, sequences, done = [[np.zeros(0)] * 4], [nothing], [nothing], 0
+            for texts in slices(batch, GROUP_BYTES):
+                sums, *found = score(texts)
+                every.append(sums)
+                for held, (owner, key) in zip((rare, sequences), found, strict=True):
+                    held.append((owner + done, key))
+                done += len(texts)
+            columns = [pa.array(np.concatenate(c).astype(kind)) for c, kind in zip(zip(*every, strict=True), ("i8", "i8", "f8", "f8"),
+                                                                                   strict=True)]
+            return pa.StructArray.from_arrays([*columns, counted(rare, done), listed(sequences, done)],
+                                              ["n_tokens", "common", "base", "score", "rare", "sequences"])
         return apply
 
-    kind = ("struct<n_tokens:bigint,common:bigint,base:double,score:double,rare:array<struct<word:binary,times:bigint>>,"
+    kind = ("struct<n_tokens:bigint,common:bigint,base:double,score:double,rare:array<struct<key:bigint,times:bigint>>,"
             "sequences:array<bigint>>")
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [c for c in docs.columns if c.lower() not in (text.lower(), *results)]
     # they stay together in one column, so that their names can't meet others
     scored = docs.select(F.struct(*others).alias("_doc"), batch_column(F.col(text), make, kind).alias("_s"),
                          F.monotonically_increasing_id().alias("_row")).checkpoint()
-    rare = (scored.select("_row", F.explode("_s.rare").alias("r")).select("_row", "r.word", "r.times")
-            .join(counts, "word", "left").groupBy("_row").agg(
+    rare = (scored.select("_row", F.explode("_s.rare").alias("r")).select("_row", "r.key", "r.times")
+            .join(counts, "key", "left").groupBy("_row").agg(
                 F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
                 F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale)).alias("base"),
                 F.sum(F.col("times") * F.coalesce(F.log10(F.col("n") - DISCOUNT) - size, F.lit(unseen))).alias("rest")))
