@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import cache, reduce
+from itertools import pairwise
 from math import log, log10
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainmap.llm.text_columns import batch_column, shipped, slices
-from strainmap.session import checkpoint_root, ensure_checkpoint_dir, join_path
+from strainmap.session import checkpoint_root, ensure_checkpoint_dir, join_path, shuffles_removed
 
 #: Words in the longest context.
 DEPTH = 3
@@ -117,7 +118,9 @@ def key_filter(rows: DataFrame) -> np.ndarray:
     """A bit set that has every ``key`` of the rows, and few others: it has 16 bits or more for each, up to its limit."""
     field_bits = min(max(rows.count().bit_length() - 2, 1), FIELD_BITS)
     fields = rows.groupBy(F.shiftrightunsigned("key", 64 - field_bits).alias("field")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+        F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits"))
+    with shuffles_removed(rows.sparkSession):
+        fields = fields.toArrow()
     held = np.zeros(1 << field_bits, np.uint64)
     held[fields["field"].to_numpy()] = fields["bits"].to_numpy().view(np.uint64)
     return held
@@ -130,7 +133,8 @@ def may_hold(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def stored(rows: DataFrame) -> DataFrame:
     """The rows as written to the shared folder, where they take far less room than in a checkpoint."""
     path = join_path(checkpoint_root(rows.sparkSession), f"language-model-{uuid.uuid4().hex}")
-    rows.write.parquet(path)
+    with shuffles_removed(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -157,6 +161,29 @@ def summed(context: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[np.n
     return key[first], context[order[first]], suffix[order[first]], np.add.reduceat(n[order], first) if len(key) else n
 
 
+def dealt(found: list[tuple[np.ndarray, np.ndarray]], parts: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the sequences ``found``, a list of contexts and suffixes that is emptied, by parts of their suffixes.
+
+    Parts are summed and passed on one by one, so that little is held beside the sequences themselves.
+    """
+    context, suffix = (np.concatenate(c) for c in zip(*found, strict=True))
+    found.clear()
+    part = ((suffix >> np.uint64(40)) % np.uint64(parts)).astype(np.uint32)
+    order = np.argsort(part, kind="stable").astype(np.uint32)
+    ends = np.cumsum(np.bincount(part, minlength=parts))
+    del part
+    for number, (start, end) in enumerate(pairwise([0, *ends.tolist()])):
+        if start == end:
+            continue
+        own = order[start:end]
+        _, contexts, suffixes, n = summed(context[own], suffix[own], np.ones(end - start, np.int64))
+        by_context = np.argsort(contexts)  # equal contexts side by side take less room
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([number], pa.int64()), *(pa.array([c[by_context].tobytes()], pa.binary())
+                                           for c in (contexts, suffixes, n.astype(np.uint32)))],
+            ["part", "context", "suffix", "n"])
+
+
 def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, shorter: DataFrame, tokens: int) -> DataFrame:
     """``key, context, n, expected`` of the sequences of so many words that occur at least twice.
 
@@ -168,17 +195,6 @@ def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, short
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (likely, repeated), found, size = held(), [], 0
-
-        def dealt() -> pa.RecordBatch:
-            context, suffix = (np.concatenate(c) for c in zip(*found, strict=True))
-            _, context, suffix, n = summed(context, suffix, np.ones(len(context), np.int64))
-            part = (suffix >> np.uint64(40)) % np.uint64(parts)
-            order = np.lexsort((context, part))
-            ends = np.searchsorted(part[order], np.arange(1, parts, dtype=np.uint64))
-            columns = [[piece.tobytes() for piece in np.split(c[order], ends)] for c in (context, suffix, n.astype(np.uint32))]
-            return pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
-                                              ["part", "context", "suffix", "n"])
-
         for batch in batches:
             for group in slices(batch["text"], GROUP_BYTES):
                 now, place = token_keys(group)
@@ -190,10 +206,10 @@ def repeated_sequences(texts: DataFrame, words: int, contexts: np.ndarray, short
                 found.append((now[at - 1], now[at]))
                 size += len(at)
                 if size >= HELD:
-                    yield dealt()
-                    found, size = [], 0
+                    yield from dealt(found, parts)
+                    size = 0
         if found:
-            yield dealt()
+            yield from dealt(found, parts)
 
     def add(pieces: pa.Table, known: pa.Table) -> pa.Table:
         context, suffix, n = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(v.as_py(), kind) for v in pieces[name])])
