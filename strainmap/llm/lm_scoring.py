@@ -24,8 +24,11 @@ from math import log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strainmap.llm.text_columns import batch_column, shipped, slices
 from strainmap.session import checkpoint_root, ensure_checkpoint_dir, join_path, shuffles_removed
@@ -38,6 +41,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 DISCOUNT = 0.5
 #: Word sequences that a task counts before it passes them on.
 HELD = 4_000_000
+#: Portions of a large corpus that are scored one after the other, so that only one's rare sequences are on disk.
+PORTIONS = 3
 #: High bits of a key that choose one of the 64-bit fields of a filter, at most (64 MB).
 FIELD_BITS = 23
 #: Bytes of text handled together.
@@ -274,6 +279,56 @@ def by_key(rows: DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
     return (np.append(keys[order], np.uint64(2**64 - 1)), *(np.append(table[c].to_numpy()[order], 0.0) for c in columns))
 
 
+def parted(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The parts that any of the keys belong to, each with the places of its keys in ascending order."""
+    part = ((keys >> np.uint64(40)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(np.bincount(part, minlength=parts))
+    return ((number, order[start:end]) for number, (start, end) in enumerate(pairwise([0, *ends.tolist()])) if start < end)
+
+
+def packed(number: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row that holds all values of a part; arrays take far less room than rows, and less time to shuffle."""
+    return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *(pa.array([c.tobytes()], pa.binary()) for c in columns.values())],
+                                      ["part", *columns])
+
+
+def sequence_values(texts: DataFrame, values: DataFrame, parts: int) -> DataFrame:
+    """``_row, value``: what the ``sequences`` of a text add to its score, as a sum for each of so many parts of the keys.
+
+    ``values`` has a ``value`` for each ``key``.
+    """
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows = batch["sequences"].flatten().to_numpy().view(np.uint64), batch["_row"].to_numpy()
+            text = np.repeat(np.arange(len(rows)), pc.list_value_length(batch["sequences"]).to_numpy())
+            for number, own in parted(keys, parts):
+                sizes = np.bincount(text[own], minlength=len(rows))
+                yield packed(number, rows=rows[sizes > 0], sizes=sizes[sizes > 0].astype(np.uint32), keys=keys[own])
+
+    def given(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, value = batch["key"].to_numpy().view(np.uint64), batch["value"].to_numpy()
+            for number, own in parted(keys, parts):
+                yield packed(number, keys=keys[own], value=value[own])
+
+    def add(pieces: pa.Table, known: pa.Table) -> pa.Table:
+        keys, value = (np.frombuffer(b"".join(known[c].to_pylist()), kind) for c, kind in (("keys", "u8"), ("value", "f8")))
+        order = np.argsort(keys)
+        keys, value = np.append(keys[order], np.uint64(2**64 - 1)), np.append(value[order], 0.0)
+        rows, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for piece in zip(*(pieces[c] for c in ("rows", "sizes", "keys")), strict=True):
+            row, size, key = (np.frombuffer(v.as_py(), kind) for v, kind in zip(piece, ("i8", "u4", "u8"), strict=True))
+            at = np.searchsorted(keys, key)
+            rows.append(row)
+            sums.append(np.add.reduceat(np.where(keys[at] == key, value[at], 0.0), np.cumsum(size, dtype=np.int64) - size))
+        return pa.table({"_row": np.concatenate(rows), "value": np.concatenate(sums)})
+
+    return (texts.select("_row", "sequences").mapInArrow(asked, "part long, rows binary, sizes binary, keys binary").groupBy("part")
+            .cogroup(values.select("key", "value").mapInArrow(given, "part long, keys binary, value binary").groupBy("part"))
+            .applyInArrow(add, "_row long, value double"))
+
+
 def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: float = 1e-6) -> DataFrame:
     """``docs`` without the text, plus ``n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -285,7 +340,8 @@ def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: fl
 
     Words and word sequences that make up at least ``share`` of all tokens, of which there
     can be no more than ``1 / share`` of each length, are looked up inside the tasks; all
-    others through a join.
+    others through a join.  A large corpus is scored in :data:`PORTIONS`, each of which reads
+    ``docs`` again.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -365,19 +421,27 @@ def score_texts(docs: DataFrame, learn: DataFrame, text: str = "text", share: fl
             "sequences:array<bigint>>")
     results = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [c for c in docs.columns if c.lower() not in (text.lower(), *results)]
-    # they stay together in one column, so that their names can't meet others
-    scored = docs.select(F.struct(*others).alias("_doc"), batch_column(F.col(text), make, kind).alias("_s"),
-                         F.monotonically_increasing_id().alias("_row")).checkpoint()
-    rare = (scored.select("_row", F.explode("_s.rare").alias("r")).select("_row", "r.key", "r.times")
-            .join(counts, "key", "left").groupBy("_row").agg(
-                F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-                F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale)).alias("base"),
-                F.sum(F.col("times") * F.coalesce(F.log10(F.col("n") - DISCOUNT) - size, F.lit(unseen))).alias("rest")))
-    context = (scored.select("_row", F.explode("_s.sequences").alias("key")).join(tree, "key")
-               .groupBy("_row").agg(F.sum("value").alias("context")))
-    return scored.join(rare, "_row", "left").join(context, "_row", "left").select(
-        "_doc.*", F.col("_s.n_tokens").alias("n_tokens"),
-        (F.col("_s.common") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("_s.base") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (F.col("_s.score") + F.coalesce("rest", F.lit(0.0)) + F.coalesce("context", F.lit(0.0))).alias("score"))
+    portions = min(PORTIONS, 1 + total // HELD)
+    portion = F.pmod(F.xxhash64(*(f.name for f in docs.schema if isinstance(f.dataType, (T.StringType, T.NumericType)))), F.lit(portions))
+
+    def scores(docs: DataFrame) -> DataFrame:
+        # other columns stay together in one, so that their names can't meet others
+        scored = docs.select(F.struct(*others).alias("_doc"), batch_column(F.col(text), make, kind).alias("_s"),
+                             F.monotonically_increasing_id().alias("_row")).select("_doc", "_row", "_s.*").persist(StorageLevel.DISK_ONLY)
+        held = scored.agg(F.coalesce(F.sum(F.size("sequences")), F.lit(0))).first()[0]
+        rare = (scored.select("_row", F.explode("rare").alias("r")).select("_row", "r.key", "r.times")
+                .join(counts, "key", "left").groupBy("_row").agg(
+                    F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
+                    F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.5) - scale)).alias("unigrams"),
+                    F.sum(F.col("times") * F.coalesce(F.log10(F.col("n") - DISCOUNT) - size, F.lit(unseen))).alias("rest")))
+        context = sequence_values(scored, tree.where(~often), held // HELD + 8).groupBy("_row").agg(F.sum("value").alias("context"))
+        result = scored.drop("rare", "sequences").join(rare, "_row", "left").join(context, "_row", "left").select(
+            "_doc.*", "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            (F.col("base") + F.coalesce("unigrams", F.lit(0.0))).alias("base_score"),
+            (F.col("score") + F.coalesce("rest", F.lit(0.0)) + F.coalesce("context", F.lit(0.0))).alias("score")).checkpoint()
+        scored.unpersist()
+        return result
+
+    with shuffles_removed(spark):
+        return reduce(DataFrame.union, [scores(docs.where(portion == number)) for number in range(portions)])
